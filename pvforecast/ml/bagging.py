@@ -1,0 +1,87 @@
+"""Bagged ensembles of boosted trees.
+
+Each member fits a bootstrap sample of the rows. On Spark the sample is not
+materialised: every row gets a Poisson(1) weight drawn from a hash of its keys,
+the seed and the member index (the distributed form of sampling n rows with
+replacement), and the member is fitted with that weight column. Members are
+independent Spark jobs and are fitted from a small thread pool, as Spark ML's
+own tuning does, so the cluster stays busy between the short jobs of a round.
+"""
+
+from __future__ import annotations
+
+import math
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pvforecast.config import BAGGING_MEMBERS, BAGGING_SEED
+from pvforecast.ml.boosting import BoostingParams, assemble_features, estimator
+from pvforecast.ml.split import key_draw
+
+# Poisson(1) cumulative probabilities P(X <= k) for k = 0..11.
+_POISSON1_CDF = tuple(
+    sum(math.exp(-1.0) / math.factorial(j) for j in range(k + 1)) for k in range(12)
+)
+
+
+def poisson_weight(u: Column) -> Column:
+    """Inverse-CDF draw of a Poisson(1) count from a uniform number."""
+    expr = F.lit(float(len(_POISSON1_CDF)))
+    for k in reversed(range(len(_POISSON1_CDF))):
+        expr = F.when(u < F.lit(_POISSON1_CDF[k]), F.lit(float(k))).otherwise(expr)
+    return expr
+
+
+def bootstrap_weights(df: DataFrame, member: int, seed: int = BAGGING_SEED, out: str = "weight") -> DataFrame:
+    """Rows with their bootstrap multiplicity for `member`; rows drawn zero times are dropped."""
+    u = key_draw("gtp", "datetime_msc", seed, salt=f"bag{member}")
+    return df.withColumn(out, poisson_weight(u)).where(F.col(out) > 0)
+
+
+class BaggedModel:
+    """Members fitted on bootstrap samples; predicts their mean, least and greatest."""
+
+    def __init__(self, members):
+        self.members = list(members)
+
+    def transform(self, rows: DataFrame, out: str = "prediction") -> DataFrame:
+        assembled = assemble_features(rows, out="_features")
+        names = []
+        for i, m in enumerate(self.members):
+            name = f"_m{i}"
+            assembled = m.copy().setFeaturesCol("_features").setPredictionCol(name).transform(assembled)
+            names.append(name)
+        cols = [F.col(n) for n in names]
+        total = reduce(lambda a, b: a + b, cols)
+        return (
+            assembled.withColumn(out, total / F.lit(float(len(cols))))
+            .withColumn("member_min", F.least(*cols))
+            .withColumn("member_max", F.greatest(*cols))
+            .drop("_features", *names)
+        )
+
+
+def fit_bagged(
+    train: DataFrame,
+    params: BoostingParams = BoostingParams(),
+    members: int = BAGGING_MEMBERS,
+    seed: int = BAGGING_SEED,
+    rounds: int | None = None,
+    parallelism: int = 4,
+) -> BaggedModel:
+    """Fit `members` boosted-tree regressors, each on its own bootstrap sample."""
+    base = assemble_features(train).select("gtp", "datetime_msc", "features", "label").persist()
+
+    def fit_one(i: int):
+        sample = bootstrap_weights(base, i, seed)
+        return estimator(params.with_(seed=seed + i), weight_col="weight", rounds=rounds).fit(sample)
+
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            fitted = list(pool.map(fit_one, range(members)))
+    finally:
+        base.unpersist()
+    return BaggedModel(fitted)
