@@ -57,7 +57,8 @@ def training_set(
     as_of: str = DEFAULT_AS_OF, days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Latest weather of each past station-hour, with capacity and the metered label."""
-    latest = latest_vintage_as_of(history_window(weather, as_of), as_of, days)
+    latest = latest_vintage_as_of(history_window(weather, as_of), as_of, days,
+                                  columns=("tzoffset", *MEASURES, *TEXT_COLUMNS))
     labels = actuals.where(F.col("fact").isNotNull()).select(
         "gtp", F.col("dt").alias("datetime_msc"), "fact"
     )
@@ -71,7 +72,8 @@ def scoring_set(
     stations: DataFrame, weather: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = HISTORY_DAYS,
 ) -> DataFrame:
     """Latest weather of every station-hour of the forecast window, with capacity."""
-    latest = latest_vintage_as_of(scoring_window(weather, as_of), as_of, days)
+    latest = latest_vintage_as_of(scoring_window(weather, as_of), as_of, days,
+                                  columns=("tzoffset", "sunrise", "sunset", *MEASURES, *TEXT_COLUMNS))
     return attach_capacity(calendar_features(latest), stations).select(
         *SERIES_COLUMNS, "loadtime", "sunrise", "sunset", *MEASURES, *TEXT_COLUMNS,
         "hour", "month", "def_power",

@@ -179,9 +179,19 @@ def latest_vintage(
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).select(*cols)
 
 
-def latest_vintage_as_of(df: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = HISTORY_DAYS) -> DataFrame:
-    """The latest vintage of every station-hour as a replay at `as_of` would see it."""
-    return latest_vintage(archive_window(df, as_of, days))
+def latest_vintage_as_of(
+    df: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = HISTORY_DAYS, columns: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """The latest vintage of every station-hour as a replay at `as_of` would see it.
+
+    With `columns`, only those columns (plus the keys and load time) are kept
+    before ranking, so the archive scan reads no other column.
+    """
+    rows = archive_window(df, as_of, days)
+    if columns is not None:
+        keep = ["gtp", "datetime_msc", "loadtime"] + [c for c in columns if c not in ("gtp", "datetime_msc", "loadtime")]
+        rows = rows.select(*keep)
+    return latest_vintage(rows)
 
 
 def compact_archive(df: DataFrame) -> DataFrame:
@@ -273,6 +283,10 @@ def normalize_condition(col: Column | str) -> Column:
     return F.when(text.isNull() | (text == ""), F.lit("unknown")).otherwise(text)
 
 
+CONDITION_COLUMNS = ("conditions",)
+SUMMARY_COLUMNS = ("temp", "precip", "cloudcover", "solarenergy")
+
+
 def conditions_frequency(latest: DataFrame) -> DataFrame:
     """Forecast hours per station family and normalised condition."""
     return latest.groupBy(family("gtp").alias("family"), normalize_condition("conditions").alias("condition")).agg(
