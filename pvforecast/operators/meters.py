@@ -243,3 +243,19 @@ def distinct_points_per_day(readings: DataFrame, rsd: float = 0.01) -> DataFrame
         F.count(F.lit(1)).alias("readings"),
         F.approx_count_distinct("ID_PP", rsd).alias("points"),
     )
+
+
+def meter_spikes(readings: DataFrame, factor: float = 100.0, accuracy: int = 10000) -> DataFrame:
+    """Readings more than `factor` times their meter's typical (median positive) value.
+
+    The per-meter median is a percentile sketch aggregated map-side, so a hot
+    meter costs one sketch per task; the one-row-per-meter result is broadcast
+    back to the readings after a size check.
+    """
+    positive = readings.where(F.col("Val") > 0)
+    typical = positive.groupBy("ID_PP").agg(F.percentile_approx("Val", 0.5, accuracy).alias("typical"))
+    return (
+        positive.join(broadcast_if_small(typical), "ID_PP", "inner")
+        .where(F.col("Val") > F.lit(factor) * F.col("typical"))
+        .select("ID_PP", "DT", "Val", "typical", (F.col("Val") / F.col("typical")).alias("ratio"))
+    )

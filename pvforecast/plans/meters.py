@@ -129,3 +129,8 @@ def heavy_meters_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_points_per_day_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings and (estimated) distinct reporting parameters per day."""
     return ops.distinct_points_per_day(table(spark, data_dir, "point_mains"))
+
+
+def meter_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings far above their meter's usual level: corrupt spikes to clean before training."""
+    return ops.meter_spikes(table(spark, data_dir, "point_mains"))

@@ -58,3 +58,14 @@ def test_daily_energy_quantiles(spark, odd_dir):
         assert r["n"] == len(vals)
         for q, col in ((0.1, "p10"), (0.5, "p50"), (0.9, "p90")):
             assert _rank_ok(vals, q, r[col])
+
+
+def test_meter_spikes_against_exact_medians(spark, odd_dir):
+    readings = table(spark, odd_dir, "point_mains").where("Val > 0").toPandas()
+    median = readings.groupby("ID_PP")["Val"].median()
+    readings["ratio"] = readings["Val"] / readings["ID_PP"].map(median)
+    got = meters.meter_spikes(spark, odd_dir).toPandas()
+    flagged = set(zip(got["ID_PP"], got["DT"], got["Val"]))
+    certain = readings[readings["ratio"] > 1000]
+    assert all((r.ID_PP, r.DT, r.Val) in flagged for r in certain.itertuples())
+    assert (got["Val"] > 10 * got["ID_PP"].map(median)).all()
