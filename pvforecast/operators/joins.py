@@ -4,6 +4,11 @@ Dimension tables (stations, metering points) are tiny next to the readings and
 the archive, so they are broadcast to skip a shuffle of the large side - but only
 after their size is checked. Above the limit the join is left to Catalyst and
 AQE, which pick a shuffled join.
+
+Only base dimensions are counted this way: counting a table derived from the
+large inputs would run its whole plan twice. Small derived tables (hour-of-day
+caps, per-meter statistics) are left to adaptive execution, which measures a
+join side when its stage completes and switches to a broadcast join then.
 """
 
 from __future__ import annotations

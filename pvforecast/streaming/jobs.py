@@ -47,8 +47,24 @@ def _changelog_writer(path: str):
     return write
 
 
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_rocksdb_state(spark: SparkSession) -> None:
+    """Keep streaming state in RocksDB on local disk (not on the JVM heap) unless a store is configured.
+
+    The aggregates here have no watermark, so their state grows with the
+    number of keys; RocksDB keeps it off-heap and checkpoints it incrementally.
+    """
+    key = "spark.sql.streaming.stateStore.providerClass"
+    current = spark.conf.get(key, None)
+    if not current or current.endswith("HDFSBackedStateStoreProvider"):
+        spark.conf.set(key, ROCKSDB_PROVIDER)
+
+
 def run_update_stream(agg: DataFrame, changelog_path: str, checkpoint: str, available_now: bool = True):
     """Start an update-mode aggregate that appends its changed keys per batch to a changelog."""
+    use_rocksdb_state(agg.sparkSession)
     writer = (
         agg.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
