@@ -84,7 +84,7 @@ SELECT ID_PP, gap_start, gap_end, gap_hours FROM (
 
 
 def stale_meters(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Parameters without a reading in the day before the reference moment."""
+    """Parameters without a reading in the day before the run moment."""
     return ops.stale_meters(table(spark, data_dir, "point_params"), table(spark, data_dir, "point_mains"), as_of)
 
 

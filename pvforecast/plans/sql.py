@@ -1,4 +1,4 @@
-"""Pieces of the reference SQL statements kept beside each job.
+"""Shared pieces of the SQL statements kept beside each job.
 
 Each job module carries a plain-SQL statement of what it computes (DuckDB
 dialect, tables as views under their own names). The statements serve as
