@@ -120,3 +120,24 @@ def stations_without_history(scoring: DataFrame, training: DataFrame, as_of: str
         .join(last, "gtp", "left")
         .select("gtp", "def_power", "scored_hours", "last_actual")
     )
+
+
+def training_coverage(latest: DataFrame, actuals: DataFrame, training: DataFrame, as_of: str = DEFAULT_AS_OF,
+                      days: int = CAP_DAYS) -> DataFrame:
+    """Per station, over the cap window up to `as_of`: hours with weather, with actuals and with both.
+
+    Shows why a station has few training rows: missing downloads, missing
+    meter data, or actuals stamped off the hour so they never meet the weather.
+    """
+    lo, hi = day_start(as_of, -days), ts(as_of)
+    weather_hours = (latest.where(F.col("datetime_msc").between(lo, hi))
+                     .groupBy("gtp").agg(F.count(F.lit(1)).alias("weather_hours")))
+    actual_hours = (actuals.where(F.col("fact").isNotNull() & F.col("dt").between(lo, hi))
+                    .groupBy("gtp").agg(F.count(F.lit(1)).alias("actual_hours")))
+    training_hours = (training.where(F.col("datetime_msc").between(lo, hi))
+                      .groupBy("gtp").agg(F.count(F.lit(1)).alias("training_hours")))
+    zero = F.lit(0).cast("long")
+    return (
+        weather_hours.join(actual_hours, "gtp", "full").join(training_hours, "gtp", "full")
+        .select("gtp", *[F.coalesce(c, zero).alias(c) for c in ("weather_hours", "actual_hours", "training_hours")])
+    )

@@ -56,3 +56,17 @@ def test_streaming_actuals_resume_from_checkpoint(spark, small_dir, scratch):
         shutil.copy(f"{small_dir}/{name}.parquet", f"{scratch}/all/{name}.parquet")
     expected = build_actuals(spark, f"{scratch}/all")
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_forecast_append_is_once_per_run(spark, scratch):
+    from pvforecast.plans.model import append_forecasts_once
+
+    rows = spark.createDataFrame(
+        [("GVIE0001", "2024-01-28 00:00:00", "18", "2024-01-27 09:00:00", 1.0)],
+        "gtp string, dt string, id_foreca string, load_time string, value double",
+    ).select("gtp", F.col("dt").cast("timestamp_ntz").alias("dt"), "id_foreca",
+             F.col("load_time").cast("timestamp_ntz").alias("load_time"), "value")
+    path = f"{scratch}/forecasts"
+    assert append_forecasts_once(spark, rows, path, "2024-01-27 09:00:00").rows == 1
+    assert append_forecasts_once(spark, rows, path, "2024-01-27 09:00:00") is None
+    assert spark.read.parquet(path).count() == 1
