@@ -62,7 +62,7 @@ def model_selection(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_
     if not path_exists(spark, path):
         es = choose_rounds(split_features(spark, data_dir, as_of), patience=patience)
         row = [(es.best_rounds, es.rounds_run, es.validation_rmse, es.baseline_rmse)]
-        spark.createDataFrame(row, SELECTION_SCHEMA).coalesce(1).write.mode("overwrite").parquet(path)
+        spark.createDataFrame(row, SELECTION_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
     return spark.read.schema(SELECTION_SCHEMA).parquet(path)
 
 
@@ -178,7 +178,7 @@ def tuning_trials(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF
             spark, rows.where(~F.col("is_validation")), rows.where(F.col("is_validation")),
             n_trials=n_trials, timeout=timeout, patience=patience, max_rounds=max_rounds,
         )
-        trials.write.mode("overwrite").parquet(path)
+        trials.write.mode("errorifexists").parquet(path)
     return spark.read.schema(tuning.TRIAL_SCHEMA).parquet(path)
 
 

@@ -1,21 +1,21 @@
-"""Writing tables: appends with a load report, whole-table replacement, partition upserts.
+"""Writing tables: appends with a load report, and replacement by versions.
 
-Replacing a table that the new rows were computed from would delete the input
-while it is read, so replacements first `checkpoint()` the result into the
-shared checkpoint folder: lineage is cut, and a lost executor recomputes from
-the checkpoint, not from files already overwritten.
+Writes never delete: appends add files, and a replacement adds a new version
+folder that readers resolve to the newest. A lost executor or a stopped job
+therefore never leaves a table without its previous contents.
 """
 
 from __future__ import annotations
 
 import logging
+import uuid
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from pvforecast.sources.workspace import checkpoint_root
 
 log = logging.getLogger(__name__)
 
@@ -75,16 +75,45 @@ def append_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), k
             staged.unpersist()
 
 
-def replace_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), dynamic: bool = False) -> None:
-    """Overwrite the table at `path` with `df`, even when `df` was computed from it.
+VERSION = "version"
 
-    With `dynamic`, only the partitions present in `df` are replaced.
+
+def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Write `df` as a new version of the table at `root` and return the version's folder.
+
+    Nothing is deleted: a version is a new folder `root/version=<time>-<id>`,
+    and readers take the newest complete one (`read_latest`). Old versions stay
+    until an operator removes them, so a replacement computed from the current
+    version never destroys its own input, and a stopped write leaves the
+    current version in place.
     """
-    checkpoint_root(df.sparkSession)
-    staged = df.checkpoint(eager=True)
-    writer = staged.write.mode("overwrite")
+    name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    path = f"{root.rstrip('/')}/{VERSION}={name}"
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    if dynamic:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
+    return path
+
+
+def latest_version(spark: SparkSession, root: str) -> str | None:
+    """Folder of the newest complete version of the table at `root`, or None."""
+    if not path_exists(spark, root):
+        return None
+    marker = f"/{VERSION}="
+    names = {f.split(marker, 1)[1].split("/", 1)[0] for f in spark.read.parquet(root).inputFiles() if marker in f}
+    return f"{root.rstrip('/')}{marker}{max(names)}" if names else None
+
+
+def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
+    """The newest version of the table at `root` (None when it has none)."""
+    path = latest_version(spark, root)
+    if path is None:
+        return None
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(path)
+
+
+def replace_table(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Replace the table at `root` with `df` by writing a new version; returns its folder."""
+    return write_version(df, root, partition_by)

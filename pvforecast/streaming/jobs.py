@@ -5,9 +5,9 @@ state store under a checkpoint folder, and writes results so that a restart
 from the checkpoint neither loses nor repeats a row:
 
 * Aggregates run in update mode. `foreachBatch` appends each micro-batch's
-  updated keys to a changelog table in a folder named after the batch id,
-  overwriting that folder, so a batch replayed after a failure replaces its own
-  earlier output. The current table is the newest changelog row per key.
+  updated keys to a changelog table, tagged with the batch id. A batch
+  replayed after a failure appends the same rows again under the same id; the
+  current table is the newest changelog row per key, so the copies collapse.
 * The ingest is stateless and uses Spark's Parquet file sink, whose commit log
   makes each micro-batch's files appear exactly once.
 
@@ -42,8 +42,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger
 
 def _changelog_writer(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (batch.write.mode("overwrite")
-         .parquet(f"{path}/{BATCH_COLUMN}={batch_id}"))
+        batch.write.mode("append").parquet(f"{path}/{BATCH_COLUMN}={batch_id}")
     return write
 
 

@@ -70,3 +70,16 @@ def test_forecast_append_is_once_per_run(spark, scratch):
     assert append_forecasts_once(spark, rows, path, "2024-01-27 09:00:00").rows == 1
     assert append_forecasts_once(spark, rows, path, "2024-01-27 09:00:00") is None
     assert spark.read.parquet(path).count() == 1
+
+
+def test_compaction_is_idempotent_and_keeps_previous_version(spark, odd_dir, scratch):
+    from pvforecast.plans.archive import compact_archive_table
+    from pvforecast.sources.sinks import latest_version
+
+    target = f"{scratch}/archive"
+    once = compact_archive_table(spark, read_table(spark, odd_dir, "weather_vintages"), target)
+    first_version = latest_version(spark, target)
+    twice = compact_archive_table(spark, once, target)
+    assert latest_version(spark, target) != first_version
+    assert spark.read.parquet(first_version).count() == once.count()
+    assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
