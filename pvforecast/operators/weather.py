@@ -106,6 +106,13 @@ def weather_rows(hours: DataFrame, market_offset: float = 3.0) -> DataFrame:
     return hours.select("payload_id", *[cols[c].alias(c) for c in ARCHIVE_COLUMNS])
 
 
+def fill_missing_weather(df: DataFrame) -> DataFrame:
+    """Archive rows with null measures set to 0 and null text to the text `0`."""
+    text = [c for c in ("sunrise", "sunset", "preciptype", "conditions") if c in df.columns]
+    numbers = [c for c in ("tzoffset", *MEASURES) if c in df.columns]
+    return df.fillna(0.0, subset=numbers).fillna("0", subset=text)
+
+
 def trim_before_horizon(df: DataFrame, run_date: str, first_day: int = FORECAST_FIRST_DAY) -> DataFrame:
     """Drop hours that the shift to market time moved before D+first_day 00:00."""
     return df.where(F.col("datetime_msc") >= day_start(run_date, first_day))

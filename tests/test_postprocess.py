@@ -53,3 +53,21 @@ def test_interpolation_keeps_known_values_and_never_mixes_series(spark):
     df = spark.createDataFrame(rows, "g string, t int, v double").repartition(3)
     got = {(r["g"], r["t"]): r["v"] for r in interpolate_linear(df, "v", by="g", order="t").collect()}
     assert got == {("a", 1): 1.0, ("a", 2): 2.0, ("a", 3): 3.0, ("a", 4): 3.0, ("b", 1): None, ("b", 2): 10.0}
+
+
+def test_sort_and_union_helpers(spark):
+    from pvforecast.operators.timeseries import sort_series, union_batches
+
+    a = spark.createDataFrame([("b", 2), ("a", 1)], "gtp string, datetime_msc int")
+    b = spark.createDataFrame([("a", 1, 5.0)], "gtp string, datetime_msc int, extra double")
+    both = union_batches(a, b)
+    assert both.count() == 3 and both.where("extra IS NULL").count() == 2
+    assert [tuple(r) for r in sort_series(both, global_order=True).select("gtp", "datetime_msc").collect()] == [
+        ("a", 1), ("a", 1), ("b", 2)]
+
+
+def test_fill_missing_weather(spark):
+    from pvforecast.operators.weather import fill_missing_weather
+
+    df = spark.createDataFrame([(None, None, 1.0)], "conditions string, temp double, dew double")
+    assert tuple(fill_missing_weather(df).first()) == ("0", 0.0, 1.0)
