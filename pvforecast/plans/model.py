@@ -133,7 +133,8 @@ def forecast_generation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     return spark.read.schema(GENERATION_FORECAST).parquet(out)
 
 
-def daily_forecast_run(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, run_dir: str | None = None) -> DataFrame:
+def daily_forecast_run(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, run_dir: str | None = None,
+                       members: int = BAGGING_MEMBERS, rounds: int | None = None) -> DataFrame:
     """The daily run: ingest responses, extend the archive, rebuild datasets, forecast, store.
 
     Every write is resumable: the ingest keeps a payload ledger and the forecast
@@ -150,7 +151,7 @@ def daily_forecast_run(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     if path_exists(spark, appended):
         weather = weather.unionByName(spark.read.schema(WEATHER_VINTAGES).parquet(appended))
     fc = generate_forecast(training(spark, data_dir, as_of, weather), scoring(spark, data_dir, as_of, weather), as_of,
-                           rounds=selected_rounds(spark, data_dir, as_of))
+                           members=members, rounds=rounds or selected_rounds(spark, data_dir, as_of))
     out = f"{run_dir}/generation_forecast"
     report = append_forecasts_once(spark, fc, out, as_of)
     if report:

@@ -83,3 +83,15 @@ def test_compaction_is_idempotent_and_keeps_previous_version(spark, odd_dir, scr
     assert latest_version(spark, target) != first_version
     assert spark.read.parquet(first_version).count() == once.count()
     assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
+
+
+def test_daily_run_twice_appends_nothing_new(spark, small_dir, scratch):
+    from pvforecast.plans.model import daily_forecast_run
+
+    run_dir = f"{scratch}/daily"
+    first = daily_forecast_run(spark, small_dir, run_dir=run_dir, members=2, rounds=2).count()
+    archive_rows = spark.read.parquet(f"{run_dir}/weather_vintages").count()
+    again = daily_forecast_run(spark, small_dir, run_dir=run_dir, members=2, rounds=2)
+    assert again.count() == first == again.select("gtp", "dt").distinct().count()
+    assert spark.read.parquet(f"{run_dir}/weather_vintages").count() == archive_rows
+    assert spark.read.parquet(f"{run_dir}/generation_forecast").count() == first
