@@ -226,15 +226,13 @@ def heavy_meters(readings: DataFrame, min_share: float = 0.01) -> DataFrame:
 
     Counting is exact and cheap: the per-parameter count is partially
     aggregated in every task before the shuffle, so the shuffle carries one row
-    per parameter and task, however hot a parameter is.
+    per parameter and task, however hot a parameter is. The total is one
+    scalar (a row count Parquet answers from file metadata), so no task ever
+    sees all parameters together.
     """
+    total = readings.count()
     per_pp = readings.groupBy("ID_PP").agg(F.count(F.lit(1)).alias("rows"))
-    total = F.sum("rows").over(Window.partitionBy(F.lit(0)))
-    return (
-        per_pp.withColumn("_total", total)
-        .where(F.col("rows") >= F.lit(min_share) * F.col("_total"))
-        .select("ID_PP", "rows")
-    )
+    return per_pp.where(F.col("rows") >= F.lit(min_share * total))
 
 
 def distinct_points_per_day(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
