@@ -28,7 +28,7 @@ from pvforecast.functions.columns import (
     round_actuals,
     ts,
 )
-from pvforecast.operators.joins import broadcast_if_small
+from pvforecast.operators.joins import broadcast_if_small, join_derived
 from pvforecast.sources.tables import lookback_start
 
 
@@ -247,14 +247,14 @@ def meter_spikes(readings: DataFrame, factor: float = 100.0, accuracy: int = 100
     """Readings more than `factor` times their meter's typical (median positive) value.
 
     The per-meter median is a percentile sketch aggregated map-side, so a hot
-    meter costs one sketch per task. The one-row-per-meter result is derived
-    from the full readings, so it is not counted up front; adaptive execution
-    measures it at runtime and broadcasts it back to the readings.
+    meter costs one sketch per task. The one-row-per-meter result is
+    materialised once and joined back to the readings by broadcast, or by a
+    salted join when there are too many meters to broadcast.
     """
     positive = readings.where(F.col("Val") > 0)
     typical = positive.groupBy("ID_PP").agg(F.percentile_approx("Val", 0.5, accuracy).alias("typical"))
     return (
-        positive.join(typical, "ID_PP", "inner")
+        join_derived(positive, typical, ["ID_PP"], "inner")
         .where(F.col("Val") > F.lit(factor) * F.col("typical"))
         .select("ID_PP", "DT", "Val", "typical", (F.col("Val") / F.col("typical")).alias("ratio"))
     )

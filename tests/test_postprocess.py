@@ -71,3 +71,15 @@ def test_fill_missing_weather(spark):
 
     df = spark.createDataFrame([(None, None, 1.0)], "conditions string, temp double, dew double")
     assert tuple(fill_missing_weather(df).first()) == ("0", 0.0, 1.0)
+
+
+def test_salted_join_equals_plain_join(spark):
+    from pvforecast.operators.joins import join_derived
+
+    # one hot key holding most rows, a key without statistics, and a null key
+    big = spark.createDataFrame([(1, i) for i in range(300)] + [(2, 0), (None, 0)], "k int, v int")
+    small = spark.createDataFrame([(1, 10.0), (3, 30.0)], "k int, s double")
+    expected = big.join(small, ["k"], "left")
+    for limit in (10, 0):
+        got = join_derived(big, small, ["k"], "left", max_rows=limit, salts=4)
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
