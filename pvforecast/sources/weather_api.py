@@ -115,3 +115,15 @@ def fetch_weather(
 
 def payload_json(doc: dict) -> str:
     return json.dumps(doc, separators=(",", ":"))
+
+
+def fetch_and_store(stations: DataFrame, date_beg: str, date_end: str, base_url: str, path: str, **kw):
+    """Fetch every station once and append the attempts to the payload table at `path`.
+
+    The responses are stored before anything parses them, so a re-evaluated
+    plan reads the table instead of calling the service again. Returns the
+    load report (attempt rows and stations).
+    """
+    from pvforecast.sources.sinks import append_table
+
+    return append_table(fetch_weather(stations, date_beg, date_end, base_url, **kw), path)

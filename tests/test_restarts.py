@@ -95,3 +95,25 @@ def test_daily_run_twice_appends_nothing_new(spark, small_dir, scratch):
     assert again.count() == first == again.select("gtp", "dt").distinct().count()
     assert spark.read.parquet(f"{run_dir}/weather_vintages").count() == archive_rows
     assert spark.read.parquet(f"{run_dir}/generation_forecast").count() == first
+
+
+def test_streaming_ingest_resumes_without_repeating_payloads(spark, odd_dir, scratch):
+    payloads = read_table(spark, odd_dir, "weather_payloads")
+    src = f"{scratch}/src"
+    os.makedirs(f"{src}/weather_payloads.parquet.d")
+    first, second = payloads.where("payload_id % 2 = 0"), payloads.where("payload_id % 2 = 1")
+    for name, part in (("a", first), ("b", second)):
+        part.coalesce(1).write.parquet(f"{scratch}/{name}")
+    out = f"{scratch}/out"
+
+    def land(name):
+        part = next(f for f in os.listdir(f"{scratch}/{name}") if f.endswith(".parquet"))
+        shutil.copy(f"{scratch}/{name}/{part}", f"{src}/weather_payloads.parquet.d/{name}.parquet")
+
+    land("b")
+    jobs.stream_weather_ingest(spark, src, out)
+    land("a")
+    jobs.stream_weather_ingest(spark, src, out)
+    got = jobs.stream_weather_ingest(spark, src, out)
+    expected = ingest_rows(payloads, DEFAULT_AS_OF)
+    assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
