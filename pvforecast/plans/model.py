@@ -28,7 +28,7 @@ from pvforecast.operators.postprocess import postprocess_forecast
 from pvforecast.plans.archive import quarantine_payloads
 from pvforecast.plans.common import actuals, scoring, table, training
 from pvforecast.schemas import GENERATION_FORECAST, WEATHER_VINTAGES
-from pvforecast.sources.sinks import append_table, load_report, path_exists
+from pvforecast.sources.sinks import append_table, path_exists
 from pvforecast.sources.workspace import checkpoint_root, workspace
 
 log = logging.getLogger(__name__)

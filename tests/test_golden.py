@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from pvforecast.operators.datasets import scoring_window, training_set
 from pvforecast.operators.meters import build_actuals

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from pvforecast.operators.postprocess import postprocess_forecast
 from pvforecast.operators.timeseries import interpolate_linear
