@@ -27,7 +27,7 @@ from pvforecast.operators.joins import broadcast_if_small
 from pvforecast.operators.meters import generation_point_map
 from pvforecast.operators.weather import archive_window, ingest_rows, payload_quarantine
 from pvforecast.schemas import TABLE_SCHEMAS
-from pvforecast.sources.tables import lookback_start, table_path
+from pvforecast.sources.tables import lookback_start, read_table, table_path
 
 BATCH_COLUMN = "batch_id"
 
@@ -101,8 +101,6 @@ def hourly_actuals_updates(readings: DataFrame, points: DataFrame, params: DataF
 def stream_hourly_actuals(spark: SparkSession, data_dir: str, out_dir: str, as_of: str = DEFAULT_AS_OF,
                           files_per_trigger: int | None = None) -> DataFrame:
     """Keep hourly actuals current from the readings stream; returns the current table."""
-    from pvforecast.sources.tables import read_table
-
     updates = hourly_actuals_updates(
         read_stream(spark, data_dir, "point_mains", files_per_trigger),
         read_table(spark, data_dir, "points"), read_table(spark, data_dir, "point_params"), as_of,
