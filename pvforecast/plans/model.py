@@ -34,6 +34,10 @@ from pvforecast.sources.workspace import checkpoint_root, workspace
 
 log = logging.getLogger(__name__)
 
+# Members fitted at once. A member's rounds are short jobs, so more concurrent
+# fits than cores keep executors busy (16 measured best on 8 cores).
+MEMBER_THREADS = 16
+
 
 def split_features(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, weather: DataFrame | None = None):
     """Feature rows with `is_validation`, checkpointed: every fit reads them many times."""
@@ -93,7 +97,7 @@ def fit_bagged_ensemble(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     """Mean, least and greatest prediction of 50 bootstrap members for every scoring row."""
     rows = split_features(spark, data_dir, as_of)
     model = fit_bagged(rows, BoostingParams(), members=members, seed=BAGGING_SEED,
-                       rounds=selected_rounds(spark, data_dir, as_of), parallelism=8)
+                       rounds=selected_rounds(spark, data_dir, as_of), parallelism=MEMBER_THREADS)
     score = scoring(spark, data_dir, as_of).withColumn("station_code", _station_code())
     return model.transform(score).select("gtp", "datetime_msc", "prediction", "member_min", "member_max")
 
@@ -105,7 +109,7 @@ def generate_forecast(train: DataFrame, score: DataFrame, as_of: str, members: i
     rows = train_validation_split(dops.feature_matrix(train)).checkpoint(eager=True)
     if rounds is None:
         rounds = choose_rounds(rows, params).best_rounds
-    model = fit_bagged(rows, params, members=members, seed=BAGGING_SEED, rounds=rounds, parallelism=8)
+    model = fit_bagged(rows, params, members=members, seed=BAGGING_SEED, rounds=rounds, parallelism=MEMBER_THREADS)
     scored = model.transform(score.withColumn("station_code", _station_code()))
     return postprocess_forecast(scored, train, as_of)
 
