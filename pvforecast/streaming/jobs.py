@@ -27,9 +27,11 @@ from pvforecast.operators.joins import broadcast_if_small
 from pvforecast.operators.meters import generation_point_map
 from pvforecast.operators.weather import archive_window, ingest_rows, payload_quarantine
 from pvforecast.schemas import TABLE_SCHEMAS
+from pvforecast.sources.sinks import read_latest, write_version
 from pvforecast.sources.tables import lookback_start, read_table, table_path
 
 BATCH_COLUMN = "batch_id"
+SNAPSHOT_SUFFIX = "_snapshot"
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -76,11 +78,30 @@ def run_update_stream(agg: DataFrame, changelog_path: str, checkpoint: str, avai
     return query
 
 
-def read_current(spark: SparkSession, changelog_path: str, keys: tuple[str, ...]) -> DataFrame:
-    """The newest changelog row per key."""
+def _current_rows(spark: SparkSession, changelog_path: str, keys: tuple[str, ...]) -> DataFrame:
+    """Newest row per key, with its batch id: the latest snapshot plus the batches after it."""
     log = spark.read.parquet(changelog_path)
+    snapshot = read_latest(spark, changelog_path + SNAPSHOT_SUFFIX)
+    if snapshot is not None:
+        folded_up_to = snapshot.agg(F.max(BATCH_COLUMN)).first()[0]
+        log = log.where(F.col(BATCH_COLUMN) > F.lit(folded_up_to)).unionByName(snapshot)
     w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return log.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", BATCH_COLUMN)
+    return log.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def read_current(spark: SparkSession, changelog_path: str, keys: tuple[str, ...]) -> DataFrame:
+    """The newest changelog row per key."""
+    return _current_rows(spark, changelog_path, keys).drop(BATCH_COLUMN)
+
+
+def fold_changelog(spark: SparkSession, changelog_path: str, keys: tuple[str, ...]) -> str:
+    """Write the current rows as a snapshot version, so readers skip the batches it covers.
+
+    Readers then read the newest snapshot and only the changelog batches after
+    it (pruned by the batch-id partition). Nothing is deleted; old batches and
+    snapshots can be removed by an operator once a newer snapshot exists.
+    """
+    return write_version(_current_rows(spark, changelog_path, keys), changelog_path + SNAPSHOT_SUFFIX)
 
 
 # --- hourly actuals ----------------------------------------------------------------

@@ -48,6 +48,7 @@ def test_streaming_actuals_resume_from_checkpoint(spark, small_dir, scratch):
 
     land(f"{scratch}/a", "a")
     jobs.stream_hourly_actuals(spark, src, out)
+    jobs.fold_changelog(spark, f"{out}/changelog", ("gtp", "hour_start"))
     land(f"{scratch}/b", "b")
     got = jobs.stream_hourly_actuals(spark, src, out)
     everything = spark.read.schema(POINT_MAINS).parquet(f"{src}/point_mains.parquet.d")
