@@ -57,3 +57,13 @@ def test_hour_floor_is_zone_free(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == [dt.datetime(2026, 3, 16, 1, 0)]
+
+
+def test_cluster_settings_scale_with_input():
+    from pvforecast.session import cluster_settings
+
+    small = cluster_settings(10 * 2**30, 16, "hdfs:///checkpoints")
+    big = cluster_settings(100 * 2**40, 8000, "hdfs:///checkpoints")
+    assert int(small["spark.sql.shuffle.partitions"]) == 80
+    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    assert big["spark.checkpoint.dir"] == "hdfs:///checkpoints"
