@@ -36,6 +36,8 @@ def test_reasons_and_rows(spark):
     import datetime as dt
 
     t = dt.datetime(2024, 1, 27, 7, 0)
+    # made up for the test: good responses in three time zones, then a throttled, a blank, a truncated,
+    # a day-less and an empty response
     rows = [
         ("GVIE0001", t, 200, body(2.0), None),
         ("GVIE0002", t, 200, body(5.0), None),
@@ -82,6 +84,7 @@ class FlakyTransport:
 def test_fetch_retries_are_bounded(spark):
     stations = spark.createDataFrame([("A", "1.0", "2.0"), ("B", "3.0", "4.0"), ("C", "5.0", "6.0")],
                                      "gtp string, lat string, lng string")
+    # "secret" is a made-up key; it must not show up in any stored row
     got = fetch_weather(stations, "2024-01-28", "2024-01-30", "test://timeline", transport=FlakyTransport(),
                         api_key="secret", max_attempts=3, backoff=0.0, concurrency=3).collect()
     by = {}
