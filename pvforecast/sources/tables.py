@@ -12,6 +12,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pvforecast.functions.columns import day_start
 from pvforecast.schemas import TABLE_SCHEMAS
@@ -21,13 +22,27 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def nan_as_null(df: DataFrame) -> DataFrame:
+    """Floating-point NaN becomes null, so every aggregate and clamp skips it as missing.
+
+    Spark orders NaN above every number (`greatest(NaN, 0)` is NaN), whereas
+    the workflow treats NaN as a missing value.
+    """
+    cols = [
+        F.nanvl(F.col(f.name), F.lit(None).cast(f.dataType)).alias(f.name)
+        if isinstance(f.dataType, (T.DoubleType, T.FloatType)) else F.col(f.name)
+        for f in df.schema.fields
+    ]
+    return df.select(*cols)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the workflow's tables from `data_dir` with its declared schema."""
+    """Read one of the workflow's tables from `data_dir` with its declared schema; NaN reads as null."""
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(data_dir, name))
+    return nan_as_null(reader.parquet(table_path(data_dir, name)))
 
 
 def scan_table(

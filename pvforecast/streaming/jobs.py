@@ -28,7 +28,7 @@ from pvforecast.operators.meters import generation_point_map
 from pvforecast.operators.weather import archive_window, ingest_rows, payload_quarantine
 from pvforecast.schemas import TABLE_SCHEMAS
 from pvforecast.sources.sinks import read_latest, write_version
-from pvforecast.sources.tables import lookback_start, read_table, table_path
+from pvforecast.sources.tables import lookback_start, nan_as_null, read_table, table_path
 
 BATCH_COLUMN = "batch_id"
 SNAPSHOT_SUFFIX = "_snapshot"
@@ -39,7 +39,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(table_path(data_dir, name) + "*")
+    return nan_as_null(reader.parquet(table_path(data_dir, name) + "*"))
 
 
 def _changelog_writer(path: str):

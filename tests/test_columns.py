@@ -67,3 +67,13 @@ def test_cluster_settings_scale_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 80
     assert int(big["spark.sql.shuffle.partitions"]) == 819200
     assert big["spark.checkpoint.dir"] == "hdfs:///checkpoints"
+
+
+def test_nan_reads_as_null(spark, scratch):
+    from pvforecast.sources.tables import read_table
+
+    rows = [("GVIE0001", "1", "2", float("nan")), ("GVIE0002", "1", "2", 5.0)]
+    spark.createDataFrame(rows, "gtp string, lat string, lng string, def_power double").write.parquet(
+        f"{scratch}/stations.parquet")
+    got = {r["gtp"]: r["def_power"] for r in read_table(spark, scratch, "stations").collect()}
+    assert got == {"GVIE0001": None, "GVIE0002": 5.0}
