@@ -134,3 +134,9 @@ def distinct_points_per_day_approx(spark: SparkSession, data_dir: str) -> DataFr
 def meter_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings far above their meter's usual level: corrupt spikes to clean before training."""
     return ops.meter_spikes(table(spark, data_dir, "point_mains"))
+
+
+HEAVY_METERS_APPROX_SQL = """
+SELECT ID_PP, count(*) AS rows FROM point_mains GROUP BY ID_PP
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM point_mains)
+"""
