@@ -2,7 +2,8 @@
 
 The number of boosting rounds of a fit is chosen by early stopping on a
 repeatable validation split (patience 200, at most 1000 rounds), the method
-the model is tuned with; every other regressor setting is the production one. `members`, `patience` and the tuning budgets are arguments.
+the model is tuned with; every other regressor setting is the production one.
+`members`, `patience` and the tuning budgets are arguments.
 """
 
 from __future__ import annotations
