@@ -84,8 +84,10 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = MIN_LINE_CHARS,
     A line shared by at least `min_documents` documents stays only in the one with
     the largest doc_id, there as often as it occurs. A null or empty text is one
     empty line and comes back empty. Rows without a doc_id keep all their lines;
-    repeated rows of one doc_id count as one document.
+    repeated rows of one doc_id count as one document. Columns of `documents` with
+    the names of the added ones are replaced.
     """
+    documents = documents.drop("n_lines", "n_dropped", "keeps")
     bitmaps = keep(keep_bitmaps(documents, min_chars, min_documents), "line-bitmaps")
     lines = documents.withColumn("text", F.split(F.coalesce("text", F.lit("")), "\n", -1))
     joined = lines.join(bitmaps, "doc_id", "left")

@@ -70,9 +70,10 @@ def mix_sources(documents: DataFrame, target_entropy: float | None = None, max_r
     once, the others up to `max_repeats` times. Reading in order of `position`
     (0 to 1) mixes all sources evenly and visits each pass in another order. Each
     source gets its budget to within one document. Null and empty sources are one
-    source, and a null text counts as one token.
+    source, and a null text counts as one token. Columns of `documents` named copy
+    or position are replaced.
     """
-    columns = documents.columns
+    columns = documents.drop("copy", "position").columns
     work = documents.select(
         F.struct(*columns).alias("document"), F.coalesce("source", F.lit("")).alias("of"),
         count_tokens(F.col("text")).alias("tokens"),

@@ -101,34 +101,53 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     return fit_ftrl((rows[k][0][common[rows[k][0]]], rows[k][1]) for k in order)
 
 
+def _scores(column: pa.Array, model: SparseModel | None, weights: np.ndarray) -> np.ndarray:
+    """Probabilities of a text column; each feature counts once per text."""
+    if model is None:
+        return np.zeros(len(column))
+    total = np.full(len(column), model.bias)
+    for first, data, offsets in text_slices(column):
+        hits = []
+        for text, features in ngram_features(words_of(data, offsets, LETTERS_AND_DIGITS)):
+            hit = weights[features] != 0
+            hits.append((text[hit] << FEATURE_BITS) | features[hit])
+        distinct = np.unique(np.concatenate(hits))
+        np.add.at(total, first + (distinct >> FEATURE_BITS), weights[distinct & ((1 << FEATURE_BITS) - 1)])
+    return 1 / (1 + np.exp(-np.clip(total, -700, 700)))
+
+
+def _dense(model: SparseModel | None) -> np.ndarray:
+    weights = np.zeros(1 << FEATURE_BITS, np.float32)
+    if model is not None:
+        weights[model.features] = model.weights
+    return weights
+
+
 def score_toxicity(documents: DataFrame, model: SparseModel | None) -> DataFrame:
     """Each document's doc_id and `score`, the probability that it is toxic.
 
-    Each feature counts once per text. A null or empty text gets the score of a
-    text without any evidence; without a model every score is 0.
+    A null or empty text gets the score of a text without any evidence; without a
+    model every score is 0.
     """
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = np.zeros(1 << FEATURE_BITS, np.float32)
-        if model is not None:
-            weights[model.features] = model.weights
+        weights = _dense(model)
         for batch in batches:
-            total = np.full(batch.num_rows, model.bias if model else -np.inf)
-            for first, data, offsets in text_slices(batch.column("text")):
-                if model is None:
-                    break
-                hits = []
-                for text, features in ngram_features(words_of(data, offsets, LETTERS_AND_DIGITS)):
-                    hit = weights[features] != 0
-                    hits.append((text[hit] << FEATURE_BITS) | features[hit])
-                distinct = np.unique(np.concatenate(hits))
-                np.add.at(total, first + (distinct >> FEATURE_BITS), weights[distinct & ((1 << FEATURE_BITS) - 1)])
-            probability = 1 / (1 + np.exp(-np.clip(total, -700, 700)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.where(np.isinf(total), 0.0, probability))], ["doc_id", "score"])
+                [batch.column("doc_id"), pa.array(_scores(batch.column("text"), model, weights))], ["doc_id", "score"])
 
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(score, "doc_id bigint, score double")
 
 
+def drop_toxic(documents: DataFrame, model: SparseModel | None, threshold: float = THRESHOLD) -> DataFrame:
+    """`documents` without those that score `threshold` or more; nothing is shuffled."""
+    def clean(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        weights = _dense(model)
+        for batch in batches:
+            yield batch.filter(pa.array(_scores(batch.column("text"), model, weights) < threshold))
+
+    return documents.mapInArrow(clean, documents.schema)
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document; a third of them, chosen by identifier, never serves for learning."""
     documents = read_corpus(spark, data_dir, "documents")
