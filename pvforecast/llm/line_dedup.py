@@ -90,7 +90,7 @@ def drop_shared_lines(documents: DataFrame, min_chars: int = MIN_LINE_CHARS,
     documents = documents.drop("n_lines", "n_dropped", "keeps")
     bitmaps = keep(keep_bitmaps(documents, min_chars, min_documents), "line-bitmaps")
     lines = documents.withColumn("text", F.split(F.coalesce("text", F.lit("")), "\n", -1))
-    joined = lines.join(bitmaps, "doc_id", "left")
+    joined = lines.join(bitmaps.hint("merge"), "doc_id", "left")
     gone = F.coalesce(dropped_positions(F.col("keeps")), F.array().cast("array<int>"))
     kept = F.array_except(F.sequence(F.lit(0), F.size("text") - 1), gone)
     lines_kept = F.when(F.col("keeps").isNull(), F.col("text")).otherwise(
