@@ -115,8 +115,12 @@ def family(gtp: Column | str) -> Column:
 
 
 def round_actuals(col: Column | str, scale: int = ACTUALS_ROUND_SCALE) -> Column:
-    """Round to a multiple of 10**-scale with halves to even; zero is never negative."""
-    return F.bround(_c(col), scale) + F.lit(0.0)
+    """Round to a multiple of 10**-scale with halves to even; zero is never negative.
+
+    Rounding to six decimals first removes the noise of floating-point sums, so
+    a half is a half in whatever order its parts were added.
+    """
+    return F.bround(F.round(_c(col), 6), scale) + F.lit(0.0)
 
 
 def scale_capacity(col: Column | str, factor: float = CAPACITY_SCALE) -> Column:

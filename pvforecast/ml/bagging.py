@@ -57,9 +57,10 @@ class BaggedModel:
         cols = [F.col(n) for n in names]
         total = reduce(lambda a, b: a + b, cols)
         return (
-            assembled.withColumn(out, total / F.lit(float(len(cols))))
-            .withColumn("member_min", F.least(*cols))
+            assembled.withColumn("member_min", F.least(*cols))
             .withColumn("member_max", F.greatest(*cols))
+            # Rounding must not push the mean of equal members past them.
+            .withColumn(out, F.least(F.greatest(total / F.lit(float(len(cols))), "member_min"), "member_max"))
             .drop("_features", *names)
         )
 

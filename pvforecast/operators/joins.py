@@ -27,7 +27,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     The count runs one small job over the dimension. Larger inputs are returned
     unhinted, so the join shuffles both sides instead of overloading executors.
     """
-    n = df.limit(max_rows + 1).count()
+    n = df.count()
     return F.broadcast(df) if n <= max_rows else df
 
 
@@ -48,7 +48,7 @@ def join_derived(
     key holding a third of all rows is spread over `salts` tasks.
     """
     small = small.checkpoint(eager=True)
-    if small.limit(max_rows + 1).count() <= max_rows:
+    if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     bucket = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
     salted_small = small.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))

@@ -72,6 +72,19 @@ def join_meter_tables(points: DataFrame, params: DataFrame, readings: DataFrame,
     return readings.join(pmap, "ID_PP", "inner").select("gtp", "DT", "Val")
 
 
+def meter_hours(readings: DataFrame) -> DataFrame:
+    """Readings summed per parameter and clock hour: ID_PP, DT (earliest) and Val.
+
+    Minimum and sum combine, so stations can be rolled up from these few rows
+    and a meter with very many readings is one row an hour in every later join.
+    """
+    return (
+        readings.groupBy("ID_PP", hour_floor("DT").alias("_hour"))
+        .agg(F.min("DT").alias("DT"), F.sum("Val").alias("Val"))
+        .drop("_hour")
+    )
+
+
 def hourly_actuals(readings: DataFrame) -> DataFrame:
     """Per station and clock hour: dt = earliest reading time, fact = rounded sum of values.
 
@@ -96,7 +109,7 @@ def build_actuals(
 ) -> DataFrame:
     """Meter tables -> hourly labels (gtp, dt, fact) from midnight `days` before D onwards."""
     recent = readings.where(F.col("DT") >= lookback_start(as_of, days))
-    return hourly_actuals(join_meter_tables(points, params, recent))
+    return hourly_actuals(join_meter_tables(points, params, meter_hours(recent)))
 
 
 # --- mapping checks -------------------------------------------------------------
@@ -144,7 +157,7 @@ def meter_corrections(readings: DataFrame) -> DataFrame:
     return (
         readings.groupBy("ID_PP", "DT")
         .agg(
-            F.count_distinct("Val").alias("n_values"),
+            F.size(F.collect_set(F.col("Val") + F.lit(0.0))).cast("long").alias("n_values"),
             F.min("Val").alias("min_val"),
             F.max("Val").alias("max_val"),
             F.count(F.lit(1)).alias("rows"),
@@ -209,16 +222,12 @@ def orphan_readings(readings: DataFrame, params: DataFrame) -> DataFrame:
 def negative_generation(points: DataFrame, params: DataFrame, readings: DataFrame) -> DataFrame:
     """Negative readings of generation parameters: the plants' own night-time consumption."""
     pmap = broadcast_if_small(generation_point_map(points, params).select("ID_PP", "gtp"))
-    return (
-        readings.where(F.col("Val") < 0)
-        .join(pmap, "ID_PP", "inner")
-        .groupBy("ID_PP", "gtp")
-        .agg(
-            F.count(F.lit(1)).alias("n_negative"),
-            F.sum("Val").alias("sum_negative"),
-            F.min("Val").alias("min_val"),
-        )
+    per_pp = readings.where(F.col("Val") < 0).groupBy("ID_PP").agg(
+        F.count(F.lit(1)).alias("n_negative"),
+        F.sum("Val").alias("sum_negative"),
+        F.min("Val").alias("min_val"),
     )
+    return per_pp.join(pmap, "ID_PP", "inner").select("ID_PP", "gtp", "n_negative", "sum_negative", "min_val")
 
 
 def heavy_meters(readings: DataFrame, min_share: float = 0.01) -> DataFrame:

@@ -89,11 +89,12 @@ def weather_rows(hours: DataFrame, market_offset: float = 3.0) -> DataFrame:
     solarenergy: blank or null -> 0.0; any other null number -> 0, null text -> `0`.
     """
     local = local_timestamp("day_date", "h.datetime")
+    offset = _filled(F.col("tzoffset"))
     cols = {
         "gtp": F.col("gtp"),
         "datetime": local,
-        "tzoffset": _filled(F.col("tzoffset")),
-        "datetime_msc": to_market_time(local, "tzoffset", market_offset),
+        "tzoffset": offset,
+        "datetime_msc": to_market_time(local, offset, market_offset),
         "loadtime": F.col("fetched_at"),
         "sunrise": _filled(F.col("sunrise"), text=True),
         "sunset": _filled(F.col("sunset"), text=True),
@@ -240,7 +241,7 @@ def vintage_counts(df: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = HISTOR
     per_key = (
         archive_window(df, as_of, days)
         .groupBy("gtp", "datetime_msc")
-        .agg(F.count_distinct("loadtime").alias("vintages"))
+        .agg(F.size(F.collect_set("loadtime")).cast("long").alias("vintages"))
     )
     return per_key.groupBy("vintages").agg(F.count(F.lit(1)).alias("station_hours"))
 
@@ -254,7 +255,7 @@ def vintage_revision(df: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = HIST
     return (
         rows.groupBy("gtp", "datetime_msc")
         .agg(
-            F.count_distinct("loadtime").alias("vintages"),
+            F.size(F.collect_set("loadtime")).cast("long").alias("vintages"),
             F.min("loadtime").alias("first_load"),
             F.max("loadtime").alias("last_load"),
             first.alias("_f"),

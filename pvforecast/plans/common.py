@@ -4,30 +4,33 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pvforecast.config import DEFAULT_AS_OF
+from pvforecast.config import DEFAULT_AS_OF, HISTORY_DAYS
 from pvforecast.operators import datasets, meters
 from pvforecast.sources.tables import read_table
 
 
-def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_table(spark, data_dir, name)
+def table(spark: SparkSession, data_dir: str, name: str, raw: bool = False) -> DataFrame:
+    return read_table(spark, data_dir, name, raw)
 
 
-def actuals(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Hourly metered output per station from the meter tables in `data_dir`."""
+def actuals(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, days: int = HISTORY_DAYS) -> DataFrame:
+    """Hourly metered output per station over `days` days from the meter tables in `data_dir`."""
     return meters.build_actuals(
         table(spark, data_dir, "points"),
         table(spark, data_dir, "point_params"),
         table(spark, data_dir, "point_mains"),
         as_of,
+        days,
     )
 
 
-def training(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, weather: DataFrame | None = None) -> DataFrame:
+def training(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, weather: DataFrame | None = None,
+             days: int = HISTORY_DAYS) -> DataFrame:
+    """Training rows with metered output of the last `days` days."""
     return datasets.training_set(
         table(spark, data_dir, "stations"),
         weather if weather is not None else table(spark, data_dir, "weather_vintages"),
-        actuals(spark, data_dir, as_of),
+        actuals(spark, data_dir, as_of, days),
         as_of,
     )
 

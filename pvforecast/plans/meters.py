@@ -110,7 +110,8 @@ FROM point_mains WHERE ID_PP NOT IN (SELECT ID_PP FROM point_params) GROUP BY ID
 def negative_generation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Negative readings of generation parameters per parameter."""
     return ops.negative_generation(
-        table(spark, data_dir, "points"), table(spark, data_dir, "point_params"), table(spark, data_dir, "point_mains")
+        table(spark, data_dir, "points"), table(spark, data_dir, "point_params"),
+        table(spark, data_dir, "point_mains", raw=True),
     )
 
 

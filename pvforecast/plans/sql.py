@@ -42,7 +42,7 @@ GENERATION_POINTS_SQL = f"""
 """
 
 HOURLY_ACTUALS_SQL = f"""
-  SELECT g.gtp, min(m.DT) AS dt, round_even(sum(m.Val), -2) + 0.0 AS fact
+  SELECT g.gtp, min(m.DT) AS dt, round_even(round(sum(m.Val), 6), -2) + 0.0 AS fact
   FROM point_mains m JOIN ({GENERATION_POINTS_SQL}) g ON m.ID_PP = g.ID_PP
   WHERE m.DT >= {day_sql(-365)}
   GROUP BY g.gtp, date_trunc('hour', m.DT)

@@ -12,13 +12,16 @@ import math
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
 
 
-def cluster_settings(input_bytes: int, total_cores: int, checkpoint_dir: str) -> dict[str, str]:
+def cluster_settings(input_bytes: int, total_cores: int, checkpoint_dir: str,
+                     shuffled_share: float = 0.05) -> dict[str, str]:
     """Settings for a cluster with `total_cores` reading about `input_bytes` of Parquet.
 
     `checkpoint_dir` must be shared storage (HDFS, object store) that all
     executors see; written tables and streaming checkpoints go under it.
+    `shuffled_share` is the part of the input that column pruning and partial
+    aggregation leave for a shuffle; the shuffle width follows from it.
     """
-    shuffle = max(total_cores * 2, math.ceil(input_bytes / TARGET_PARTITION_BYTES))
+    shuffle = max(total_cores * 2, math.ceil(input_bytes * shuffled_share / TARGET_PARTITION_BYTES))
     return {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -76,6 +76,8 @@ def append_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), k
 
 
 VERSION = "version"
+COMPLETE = "complete"
+COMPLETE_SCHEMA = "name string"
 
 
 def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
@@ -93,16 +95,20 @@ def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ())
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    complete = df.sparkSession.createDataFrame([(name,)], COMPLETE_SCHEMA)
+    complete.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{COMPLETE}")
     return path
 
 
 def latest_version(spark: SparkSession, root: str) -> str | None:
-    """Folder of the newest complete version of the table at `root`, or None."""
-    if not path_exists(spark, root):
-        return None
-    marker = f"/{VERSION}="
-    names = {f.split(marker, 1)[1].split("/", 1)[0] for f in spark.read.parquet(root).inputFiles() if marker in f}
-    return f"{root.rstrip('/')}{marker}{max(names)}" if names else None
+    """Folder of the newest complete version of the table at `root`, or None.
+
+    A version counts once its name is recorded, after all of its files are in
+    place. Only these names are read, never the versions' files.
+    """
+    root = root.rstrip("/")
+    name = read_parquet_if_exists(spark, f"{root}/{COMPLETE}", COMPLETE_SCHEMA).agg(F.max("name")).first()[0]
+    return f"{root}/{VERSION}={name}" if name else None
 
 
 def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:

@@ -36,13 +36,18 @@ def nan_as_null(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one of the workflow's tables from `data_dir` with its declared schema; NaN reads as null."""
+def read_table(spark: SparkSession, data_dir: str, name: str, raw: bool = False) -> DataFrame:
+    """Read one of the workflow's tables from `data_dir` with its declared schema.
+
+    NaN reads as null, except with `raw`, for jobs that write rows back unchanged
+    or whose filters must reach the scan.
+    """
     reader = spark.read
     schema = TABLE_SCHEMAS.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return nan_as_null(reader.parquet(table_path(data_dir, name)))
+    df = reader.parquet(table_path(data_dir, name))
+    return df if raw else nan_as_null(df)
 
 
 def scan_table(

@@ -9,20 +9,19 @@ request quota twice. This is the only operator that runs Python on executors.
 
 from __future__ import annotations
 
-import json
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
-from datetime import datetime
+from datetime import datetime, timedelta, timezone
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pvforecast.config import WEATHER_ELEMENTS
+from pvforecast.config import MARKET_UTC_OFFSET_HOURS, WEATHER_ELEMENTS
 
 # A transport takes (gtp, url) and returns (status, body, error).
 Transport = Callable[[str, str], tuple[int, str | None, str | None]]
@@ -46,7 +45,7 @@ def request_url(base: str, lat: str, lng: str, date_beg: str, date_end: str, api
     `base` is the service's timeline endpoint, from configuration.
     """
     query = urllib.parse.urlencode({
-        "unitGroup": "metric", "include": "hours", "key": api_key, "contentType": "json",
+        "unitGroup": "metric", "include": "fcst,hours", "key": api_key, "contentType": "json",
         "elements": ",".join(elements),
     })
     return f"{base}/{lat},{lng}/{date_beg}/{date_end}?{query}"
@@ -69,23 +68,29 @@ class HttpTransport:
             return 0, None, f"{type(exc).__name__}: {exc}"
 
 
+def market_now() -> datetime:
+    """The present moment in market time, whatever the executor's own clock zone."""
+    now = datetime.now(timezone.utc) + timedelta(hours=MARKET_UTC_OFFSET_HOURS)
+    return now.replace(microsecond=0, tzinfo=None)
+
+
 def _fetch_partition(transport: Transport, base: str, date_beg: str, date_end: str, api_key: str,
                      max_attempts: int, backoff: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
             for gtp, lat, lng in zip(batch["gtp"], batch["lat"], batch["lng"]):
+                out = []
                 url = request_url(base, lat, lng, date_beg, date_end, api_key)
                 for attempt in range(1, max_attempts + 1):
                     status, body, error = transport(gtp, url)
                     if api_key and error:
                         error = error.replace(api_key, "***")
-                    out.append((gtp, attempt, datetime.now().replace(microsecond=0), status, body, error))
+                    out.append((gtp, attempt, market_now(), status, body, error))
                     if status == 200 or status not in RETRYABLE and status != 0:
                         break
                     if attempt < max_attempts and backoff:
                         time.sleep(backoff * attempt)
-            yield pd.DataFrame(out, columns=ATTEMPT_SCHEMA.names)
+                yield pd.DataFrame(out, columns=ATTEMPT_SCHEMA.names)
     return run
 
 
@@ -113,10 +118,6 @@ def fetch_weather(
     ).select("payload_id", "gtp", "fetched_at", "status", "body", "error")
 
 
-def payload_json(doc: dict) -> str:
-    return json.dumps(doc, separators=(",", ":"))
-
-
 def fetch_and_store(stations: DataFrame, date_beg: str, date_end: str, base_url: str, path: str, **kw):
     """Fetch every station once and append the attempts to the payload table at `path`.
 

@@ -64,8 +64,8 @@ def test_cluster_settings_scale_with_input():
 
     small = cluster_settings(10 * 2**30, 16, "hdfs:///checkpoints")
     big = cluster_settings(100 * 2**40, 8000, "hdfs:///checkpoints")
-    assert int(small["spark.sql.shuffle.partitions"]) == 80
-    assert int(big["spark.sql.shuffle.partitions"]) == 819200
+    assert int(small["spark.sql.shuffle.partitions"]) == 32
+    assert int(big["spark.sql.shuffle.partitions"]) == 40960
     assert big["spark.checkpoint.dir"] == "hdfs:///checkpoints"
 
 
