@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from pvforecast.llm.common import keep
 
 
-def _fingerprint(edges: DataFrame) -> tuple:
-    return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
+def _are_stars(edges: DataFrame) -> bool:
+    """Whether every node is either a centre or linked to exactly one centre."""
+    ends = edges.select("a", F.lit(1).alias("up")).union(edges.select("b", F.lit(0)).distinct())
+    return ends.groupBy("a").agg(F.sum("up").alias("up"), F.count(F.lit(1)).alias("ends")).where(
+        "up > 0 and ends > 1").isEmpty()
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -38,12 +41,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     a, b = links.columns
     edges = keep(links.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct(), "links")
-    before = _fingerprint(edges)
-    while before[0]:
+    while not _are_stars(edges):
         edges = keep(_small_star(_large_star(edges)), "stars")
-        after = _fingerprint(edges)
-        if after == before:
-            break
-        before = after
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
         edges.select("b", "b").distinct())

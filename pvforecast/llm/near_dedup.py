@@ -33,6 +33,8 @@ _MINIMA = BANDS * ROWS
 _FACTORS, _SHIFTS = (np.random.default_rng(s).integers(0, 1 << 32, _MINIMA, dtype=np.uint32) for s in (17, 19))
 _FACTORS |= np.uint32(1)
 _PIECE = 1 << 10
+_PARITY_BITS = 9
+_PARITY_WORDS = (1 << _PARITY_BITS) // 64
 
 
 def signature(shingles: np.ndarray) -> np.ndarray:
@@ -45,16 +47,26 @@ def signature(shingles: np.ndarray) -> np.ndarray:
     return least
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls into each of the bins, as 64-bit words.
+
+    Shingles that two sets share cancel out, so their parities differ in at most
+    as many bins as there are shingles that only one of them has.
+    """
+    bins = np.bincount((shingles >> np.uint64(64 - _PARITY_BITS)).astype(np.int64), minlength=1 << _PARITY_BITS)
+    return np.packbits((bins & 1).astype(np.uint8)).view(np.int64)
+
+
 def sketch_documents(documents: DataFrame) -> DataFrame:
-    """Per document: set size, a digest of the set, the band hashes, and one byte of each minimum."""
+    """Per document: set size, a digest of the set, the band hashes, one byte of each minimum, and bin parities."""
     def sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         band = np.arange(BANDS, dtype=np.uint64) << np.uint64(32)
         for batch in batches:
-            sizes, digests, bands, marks, last = [], [], [], [], {}
+            sizes, digests, bands, marks, parity, last = [], [], [], [], [], {}
             for shingles in column_shingles(batch.column("text")):
                 sizes.append(len(shingles))
                 if not len(shingles):
-                    digests.append(None), bands.append(None), marks.append(None)
+                    digests.append(None), bands.append(None), marks.append(None), parity.append(None)
                     continue
                 digest = (int(shingles.sum()) << 64 | int(mix(shingles).sum())).to_bytes(16, "big")
                 if digest not in last:
@@ -62,15 +74,17 @@ def sketch_documents(documents: DataFrame) -> DataFrame:
                     parts = np.zeros(BANDS, np.uint64)
                     for row in minima.reshape(BANDS, ROWS).T.astype(np.uint64):
                         parts = mix(parts + band + row)
-                    last[digest] = parts.view(np.int64), mix(minima.astype(np.uint64)).astype(np.uint8).tobytes()
+                    last[digest] = (parts.view(np.int64), mix(minima.astype(np.uint64)).astype(np.uint8).tobytes(),
+                                    parities(shingles))
                 digests.append(digest), bands.append(last[digest][0]), marks.append(last[digest][1])
+                parity.append(last[digest][2])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.binary())],
-                ["doc_id", "n_shingles", "digest", "bands", "marks"])
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(marks, pa.binary()), pa.array(parity, pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "digest", "bands", "marks", "parity"])
 
     return documents.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        sketch, "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>, marks binary")
+        sketch, "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>, marks binary, parity array<bigint>")
 
 
 def confirm_links(pairs: DataFrame, marks: DataFrame, texts: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -113,7 +127,7 @@ def _bucket_members(classes: DataFrame) -> DataFrame:
 
 
 def _rare_shingle_members(texts: DataFrame, min_percent: int) -> DataFrame:
-    """Rows (bucket, doc_id, size, common) where the buckets are rare shingles.
+    """Rows (bucket, doc_id, size, common, rank) where the buckets are rare shingles.
 
     With shingles ordered from rare to frequent, two sets that overlap enough
     share one among the first of each: a set cannot lack that many and still
@@ -121,7 +135,7 @@ def _rare_shingle_members(texts: DataFrame, min_percent: int) -> DataFrame:
     these places, so copies edited too much no longer meet. `common` counts the
     shingles that occur in any other text at all. It bounds every overlap, and
     members that cannot reach the limit with even the smallest set of their
-    bucket leave it.
+    bucket leave it. `rank` is the shingle's place in that order.
     """
     def shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -138,7 +152,7 @@ def _rare_shingle_members(texts: DataFrame, min_percent: int) -> DataFrame:
         "bucket", "doc_id", "size", F.count(F.lit(1)).over(document).alias("common"),
         F.row_number().over(document.orderBy("documents", "bucket")).alias("rank"))
     first = F.expr(f"size - ceil(size * {min_percent} / 100) + 1")
-    members = ranked.where(F.col("rank") <= first - (F.col("size") - F.col("common"))).drop("rank")
+    members = ranked.where(F.col("rank") <= first - (F.col("size") - F.col("common")))
     smallest = members.groupBy("bucket").agg(F.min("size").alias("smallest"))
     return members.join(smallest, "bucket").where(
         100 * F.col("common") >= min_percent * (F.col("size") + F.col("smallest") - F.col("common"))).drop("smallest")
@@ -166,6 +180,18 @@ def _leaders(placed: DataFrame, part: Column) -> DataFrame:
         "bucket", (-F.col("best.order")).alias("leader"), F.col("best.component").alias("led"))
 
 
+def _can_reach(min_percent: int) -> Column:
+    """Whether two members that meet in a rare shingle can overlap enough, by two bounds that are never too low.
+
+    In the rarest shingle they share, all others they share come later in both.
+    The bins that differ in parity count shingles that only one of them has.
+    """
+    later = F.least(F.col("common") - F.col("rank"), F.col("led_common") - F.col("led_rank")) + 1
+    both = F.col("size") + F.col("led_size")
+    single = sum((F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("led_parity")[k])) for k in range(_PARITY_WORDS)), F.lit(0))
+    return (100 * later >= min_percent * (both - later)) & (100 * (both - single) >= min_percent * (both + single))
+
+
 def link_components(classes: DataFrame, documents: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """Components of the classes linked to others: `node` and its smallest connected `component`."""
     members = keep(_bucket_members(classes), "bucket-members")
@@ -189,14 +215,13 @@ def link_components(classes: DataFrame, documents: DataFrame, min_percent: int =
         members = placed.join(leaders.select("bucket", F.col("leader").alias("doc_id")), ["bucket", "doc_id"],
                               "left_anti").select("bucket", "doc_id")
     still = _apart(members, found, links).select("doc_id").distinct()
-    placed = _apart(_rare_shingle_members(texts.join(still, "doc_id"), min_percent), found, links)
+    rare = _rare_shingle_members(texts.join(still, "doc_id"), min_percent).join(classes.select("doc_id", "parity"), "doc_id")
+    placed = _apart(rare, found, links)
     strays = placed.join(_leaders(placed, F.lit(0)).select("bucket", "led"), "bucket").where("component != led").select(
-        "bucket", F.col("doc_id").alias("leader"), F.col("component").alias("led"), F.col("size").alias("led_size"),
-        F.col("common").alias("led_common"))
-    most = F.least("common", "led_common")
+        "bucket", F.col("doc_id").alias("leader"), *(F.col(c).alias(f"led_{c}") for c in (
+            "component", "size", "common", "rank", "parity")))
     confirm(placed.join(strays, "bucket").where(
-        (F.col("component") != F.col("led")) & (100 * most >= min_percent * (F.col("size") + F.col("led_size") - most))
-    ).select(*pair))
+        (F.col("component") != F.col("led_component")) & _can_reach(min_percent)).select(*pair))
     return found
 
 
