@@ -2,8 +2,8 @@
 
 Documents with equal shingle sets are one class from the start, so copies
 cost nothing further. Classes whose signatures agree in a whole band share a
-bucket. A bucket is never expanded into all its pairs: a few leading members are
-compared with the others, and confirmed links join components. A leader then
+bucket. A bucket is never expanded into all its pairs: one leading member is
+compared with the others, and confirmed links join components. The leader then
 leaves its bucket. Members of buckets that still hold several components meet
 again in buckets of rare shingles, where those outside the main component are
 compared with whatever they could still be linked to. So every link is either
@@ -27,7 +27,6 @@ MIN_PERCENT = 75
 BANDS = 32
 ROWS = 4
 SIGNATURE_MARGIN = 0.17
-LEADERS = (1, 4)
 
 _MINIMA = BANDS * ROWS
 _FACTORS, _SHIFTS = (np.random.default_rng(s).integers(0, 1 << 32, _MINIMA, dtype=np.uint32) for s in (17, 19))
@@ -173,9 +172,9 @@ def _apart(members: DataFrame, found: DataFrame | None, links: DataFrame | None)
     return keep(placed.join(several.select("bucket"), "bucket"), "apart")
 
 
-def _leaders(placed: DataFrame, part: Column) -> DataFrame:
-    """For each part of a bucket, the member with most links: bucket, leader and its component `led`."""
-    return placed.groupBy("bucket", part.alias("part")).agg(
+def _leaders(placed: DataFrame) -> DataFrame:
+    """The member with most links in each bucket: bucket, leader and its component `led`."""
+    return placed.groupBy("bucket").agg(
         F.max(F.struct("degree", (-F.col("doc_id")).alias("order"), "component")).alias("best")).select(
         "bucket", (-F.col("best.order")).alias("leader"), F.col("best.component").alias("led"))
 
@@ -205,19 +204,18 @@ def link_components(classes: DataFrame, documents: DataFrame, min_percent: int =
         confirmed = keep(confirm_links(pairs.distinct(), marks, texts, min_percent), "confirmed")
         if links is None or not confirmed.isEmpty():
             links = confirmed if links is None else links.union(confirmed)
-            found = keep(connected_components(links), "components")
+            found = keep(connected_components(confirmed if found is None else confirmed.union(found)), "components")
 
     pair = F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b")
-    for slices in LEADERS:
-        placed = _apart(members, found, links)
-        leaders = keep(_leaders(placed, F.pmod(F.xxhash64("doc_id"), F.lit(slices))), "leaders")
-        confirm(placed.join(leaders, "bucket").where("component != led").select(*pair))
-        members = placed.join(leaders.select("bucket", F.col("leader").alias("doc_id")), ["bucket", "doc_id"],
-                              "left_anti").select("bucket", "doc_id")
+    placed = _apart(members, found, links)
+    leaders = keep(_leaders(placed), "leaders")
+    confirm(placed.join(leaders, "bucket").where("component != led").select(*pair))
+    members = placed.join(leaders.select("bucket", F.col("leader").alias("doc_id")), ["bucket", "doc_id"],
+                          "left_anti").select("bucket", "doc_id")
     still = _apart(members, found, links).select("doc_id").distinct()
     rare = _rare_shingle_members(texts.join(still, "doc_id"), min_percent).join(classes.select("doc_id", "parity"), "doc_id")
     placed = _apart(rare, found, links)
-    strays = placed.join(_leaders(placed, F.lit(0)).select("bucket", "led"), "bucket").where("component != led").select(
+    strays = placed.join(_leaders(placed).select("bucket", "led"), "bucket").where("component != led").select(
         "bucket", F.col("doc_id").alias("leader"), *(F.col(c).alias(f"led_{c}") for c in (
             "component", "size", "common", "rank", "parity")))
     confirm(placed.join(strays, "bucket").where(
