@@ -10,6 +10,8 @@ any are passed over after one look.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,11 +61,31 @@ def _minima(shingle: str) -> list[Column]:
     return [F.min(F.xxhash64(shingle, F.lit(k))).alias(f"band{k}") for k in range(BANDS)]
 
 
+def _hash_function(k: int) -> Callable[[Column], Column]:
+    return lambda shingle: F.xxhash64(shingle, F.lit(k))
+
+
 def _bands() -> Column:
     return F.explode(F.array(*(F.struct(F.lit(k).alias("band"), F.col(f"band{k}").alias("least"))
                                for k in range(BANDS))))
 
 
+def _windows(spans: list[int], anchors: list[int]) -> Column:
+    """The windows of a document's `shingles` that hold an anchor: span, window and the distinct shingles `found`.
+
+    Window `w` starts at shingle `w * span` and is two spans long. They are cut
+    out inside the document's row, so nothing is shuffled to form them.
+    """
+    positions = F.filter(F.sequence(F.lit(0), F.size("shingles") - 1), lambda at: F.get("shingles", at).isin(anchors))
+    around = F.array_distinct(F.flatten(F.transform(positions, lambda at: F.array(
+        *(F.struct(F.lit(c).alias("span"), (F.floor(at / c) - back).cast("int").alias("window"))
+          for c in spans for back in (0, 1))))))
+    return F.transform(around, lambda w: F.struct(
+        w.span.alias("span"), w.window.alias("window"), F.array_distinct(F.slice(
+            "shingles", F.greatest(w.window * w.span, F.lit(0)) + 1,
+            F.when(w.window < 0, w.span).otherwise(2 * w.span))).alias("found")))
+
+
 def find_notices(documents: DataFrame, templates: DataFrame, min_percent: int = MIN_PERCENT) -> DataFrame:
     """License notices in documents: doc_id, license, position of the window's first word, n_shared, n_shingles.
 
@@ -91,13 +113,10 @@ def find_notices(documents: DataFrame, templates: DataFrame, min_percent: int =
     hopeful = _with_words(documents.select(
         F.col("doc_id").cast("bigint"), "text", F.xxhash64("doc_id", "text").alias("row"))).where(
         F.exists(_starts(), lambda at: _shingle(at).isin(anchors)))
-    rows = hopeful.select("doc_id", "row", F.posexplode(
-        F.transform(_starts(), _shingle)).alias("at", "shingle"))
-    placed = rows.withColumn("anchor", F.col("shingle").isin(anchors)).select("*", F.explode(F.array(
-        *(F.struct(F.lit(c).alias("span"), (F.floor(F.col("at") / c) - back).cast("int").alias("window"))
-          for c in classes for back in (0, 1)))).alias("in"))
-    windows = placed.groupBy("row", "doc_id", "in").agg(
-        F.collect_set("shingle").alias("found"), F.max("anchor").alias("anchor"), *_minima("shingle")).where("anchor")
+    hashed = hopeful.select("doc_id", "row", F.inline(F.array(F.struct(F.transform(_starts(), _shingle).alias("shingles")))))
+    windows = hashed.select("doc_id", "row", F.explode(_windows(classes, anchors)).alias("of")).select(
+        "doc_id", "row", F.struct("of.span", "of.window").alias("in"), "of.found").select("*", *(
+            F.array_min(F.transform("found", _hash_function(k))).alias(f"band{k}") for k in range(BANDS)))
     matches = windows.select("row", "doc_id", "in", "found", _bands().alias("of")).join(
         F.broadcast(sketches.select("license", "template", "n_shingles", "span", _bands().alias("of"))),
         "of").where(F.col("in.span") == F.col("span")).dropDuplicates(["row", "in", "template"])
