@@ -6,10 +6,14 @@ so every accuracy report is one shuffle of partial sums.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pvforecast.config import MODEL_ID
+from pvforecast.config import MODEL_ID, OTHER_SOURCE
+from pvforecast.functions.columns import hour_floor
+from pvforecast.operators.joins import broadcast_if_small
 
 FORECAST_KEYS = ("gtp", "dt", "id_foreca")
 
@@ -108,3 +112,24 @@ def source_comparison(current: DataFrame, all_forecasts: DataFrame, actuals: Dat
         .select("gtp", "dt")
     )
     return pairs.join(covered, ["gtp", "dt"], "left_semi").groupBy("id_foreca").agg(*_error_aggs())
+
+
+def station_hours(actuals: DataFrame, weather: DataFrame, current: DataFrame, stations: DataFrame) -> DataFrame:
+    """Metered output, latest weather, both forecasts and capacity of every station-hour that any of them has.
+
+    The inputs hold one row per station and time (and source), so they are laid
+    over each other by one aggregate instead of a chain of outer joins.
+    """
+    measures = ("temp", "cloudcover", "solarradiation")
+    of_source = [F.when(F.col("id_foreca") == source, F.col("value")).alias(name)
+                 for source, name in ((MODEL_ID, "forecast"), (OTHER_SOURCE, "other_forecast"))]
+    parts = (
+        actuals.select("gtp", hour_floor("dt").alias("dt"), "fact"),
+        weather.select("gtp", F.col("datetime_msc").alias("dt"), F.col("loadtime").alias("weather_loadtime"), *measures),
+        current.where(F.col("id_foreca").isin(MODEL_ID, OTHER_SOURCE)).select("gtp", "dt", *of_source),
+    )
+    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    values = ("fact", "weather_loadtime", *measures, "forecast", "other_forecast")
+    capacity = stations.groupBy("gtp").agg(F.max(F.col("def_power") * 1000).alias("capacity_kw"))
+    return rows.groupBy("gtp", "dt").agg(*(F.max(c).alias(c) for c in values)).join(
+        broadcast_if_small(capacity), "gtp", "left").select("gtp", "dt", *values, "capacity_kw")

@@ -267,3 +267,52 @@ def meter_spikes(readings: DataFrame, factor: float = 100.0, accuracy: int = 100
         .where(F.col("Val") > F.lit(factor) * F.col("typical"))
         .select("ID_PP", "DT", "Val", "typical", (F.col("Val") / F.col("typical")).alias("ratio"))
     )
+
+
+def clean_labels(
+    points: DataFrame,
+    params: DataFrame,
+    readings: DataFrame,
+    as_of: str = DEFAULT_AS_OF,
+    days: int = HISTORY_DAYS,
+    factor: float = 20.0,
+) -> DataFrame:
+    """Hourly labels with resent, corrected and spiking readings resolved: fact beside clean_fact.
+
+    Readings of one parameter and moment are one interval, worth its greatest
+    value that is no spike: one above `factor` times the parameter's median
+    positive value. An hour in which an interval has nothing but spikes has no
+    clean label. `repeats`, `corrections` and `spikes` count the intervals
+    concerned. The exact median holds one entry for each distinct reading of a
+    parameter within `days`, which its measuring interval bounds.
+    """
+    recent = readings.where(F.col("DT") >= lookback_start(as_of, days))
+    values = recent.groupBy("ID_PP", "DT", "Val").agg(F.count(F.lit(1)).alias("n"))
+    typical = values.where(F.col("Val") > 0).groupBy("ID_PP").agg(F.percentile("Val", F.lit(0.5)).alias("typical"))
+    spike = F.coalesce(F.col("Val") > F.lit(factor) * F.col("typical"), F.lit(False))
+    sound = F.when(~spike, F.col("Val"))
+    intervals = join_derived(values, typical, ["ID_PP"], "left").groupBy("ID_PP", "DT").agg(
+        F.sum(F.col("Val") * F.col("n")).alias("total"),
+        F.max(sound).alias("worth"),
+        F.max(F.when(F.col("Val").isNotNull(), F.col("n"))).alias("sent"),
+        (F.min(sound) < F.max(sound)).alias("corrected"),
+        F.max(spike).alias("spiked"),
+    )
+    # A parameter listed twice feeds its station twice, as in the hourly actuals.
+    pmap = generation_point_map(points, params).groupBy("ID_PP", "gtp").agg(F.count(F.lit(1)).alias("copies"))
+    return (
+        intervals.join(broadcast_if_small(pmap), "ID_PP")
+        .groupBy("gtp", hour_floor("DT").alias("_hour"))
+        .agg(
+            F.min("DT").alias("dt"),
+            F.sum(F.col("total") * F.col("copies")).alias("_total"),
+            F.sum("worth").alias("_worth"),
+            F.count_if(F.col("spiked") & F.col("worth").isNull()).alias("_lost"),
+            F.count_if(F.col("sent") * F.col("copies") > 1).alias("repeats"),
+            F.count_if("corrected").alias("corrections"),
+            F.count_if("spiked").alias("spikes"),
+        )
+        .select("gtp", "dt", round_actuals("_total").alias("fact"),
+                F.when(F.col("_lost") == 0, round_actuals("_worth")).alias("clean_fact"),
+                "repeats", "corrections", "spikes")
+    )

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pvforecast.config import DEFAULT_AS_OF
 from pvforecast.operators import forecasts as ops
+from pvforecast.operators.weather import latest_vintage_as_of
 from pvforecast.plans.common import actuals, table
-from pvforecast.plans.sql import CURRENT_FORECASTS_SQL, HOURLY_ACTUALS_SQL
+from pvforecast.plans.sql import CURRENT_FORECASTS_SQL, HOURLY_ACTUALS_SQL, LATEST_VINTAGE_SQL
 
 _A = f"({HOURLY_ACTUALS_SQL})"
 _C = f"({CURRENT_FORECASTS_SQL})"
@@ -17,11 +18,6 @@ def _forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return table(spark, data_dir, "generation_forecast")
 
 
-def current_forecast_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per station, hour and source (no write)."""
-    return ops.current_forecasts(_forecasts(spark, data_dir))
-
-
 def forecast_revision(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change of each stored forecast between its first and last run."""
     return ops.forecast_revision(_forecasts(spark, data_dir))
@@ -96,3 +92,28 @@ SELECT c.id_foreca, count(*) AS n, avg(abs(c.value - c.fact)) AS mae, sqrt(avg((
        avg(c.value - c.fact) AS bias
 FROM p c JOIN k USING (gtp, dt) GROUP BY c.id_foreca
 """
+
+
+def station_hour_history(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """One analysis table of each station's hours: output, weather, both forecasts and capacity side by side."""
+    weather = latest_vintage_as_of(table(spark, data_dir, "weather_vintages"), as_of,
+                                   columns=("temp", "cloudcover", "solarradiation"))
+    return ops.station_hours(actuals(spark, data_dir, as_of), weather,
+                             ops.current_forecasts(_forecasts(spark, data_dir)), table(spark, data_dir, "stations"))
+
+
+STATION_HOUR_HISTORY_SQL = f"""
+WITH a AS (SELECT gtp, date_trunc('hour', dt) AS dt, fact FROM {_A}),
+w AS (SELECT gtp, datetime_msc AS dt, loadtime, temp, cloudcover, solarradiation FROM ({LATEST_VINTAGE_SQL})),
+f AS (SELECT gtp, dt, value FROM {_C} WHERE id_foreca = '18'),
+o AS (SELECT gtp, dt, value FROM {_C} WHERE id_foreca = '7'),
+k AS (SELECT gtp, dt FROM a UNION SELECT gtp, dt FROM w UNION SELECT gtp, dt FROM f UNION SELECT gtp, dt FROM o)
+SELECT k.gtp, k.dt, a.fact, w.loadtime AS weather_loadtime, w.temp, w.cloudcover, w.solarradiation,
+       f.value AS forecast, o.value AS other_forecast, s.def_power * 1000 AS capacity_kw
+FROM k
+LEFT JOIN a ON a.gtp IS NOT DISTINCT FROM k.gtp AND a.dt IS NOT DISTINCT FROM k.dt
+LEFT JOIN w ON w.gtp IS NOT DISTINCT FROM k.gtp AND w.dt IS NOT DISTINCT FROM k.dt
+LEFT JOIN f ON f.gtp IS NOT DISTINCT FROM k.gtp AND f.dt IS NOT DISTINCT FROM k.dt
+LEFT JOIN o ON o.gtp IS NOT DISTINCT FROM k.gtp AND o.dt IS NOT DISTINCT FROM k.dt
+LEFT JOIN stations s ON s.gtp = k.gtp
+"""

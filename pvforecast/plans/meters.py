@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pvforecast.config import DEFAULT_AS_OF
 from pvforecast.operators import meters as ops
 from pvforecast.plans.common import actuals, table
-from pvforecast.plans.sql import GENERATION_POINTS_SQL, HOURLY_ACTUALS_SQL, as_of_sql
+from pvforecast.plans.sql import GENERATION_POINTS_SQL, HOURLY_ACTUALS_SQL, as_of_sql, day_sql
 
 
 def build_actuals(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
@@ -141,3 +141,31 @@ HEAVY_METERS_APPROX_SQL = """
 SELECT ID_PP, count(*) AS rows FROM point_mains GROUP BY ID_PP
 HAVING count(*) >= 0.01 * (SELECT count(*) FROM point_mains)
 """
+
+
+def label_cleaning(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Hourly labels before and after resolving resends, corrections and spikes, with the number of each."""
+    return ops.clean_labels(table(spark, data_dir, "points"), table(spark, data_dir, "point_params"),
+                            table(spark, data_dir, "point_mains"), as_of)
+
+
+LABEL_CLEANING_SQL = f"""
+WITH r AS (
+  SELECT g.gtp, m.ID_PP, m.DT, CASE WHEN isnan(m.Val) THEN NULL ELSE m.Val END AS v
+  FROM point_mains m JOIN ({GENERATION_POINTS_SQL}) g ON g.ID_PP = m.ID_PP WHERE m.DT >= {day_sql(-365)}
+), t AS (
+  SELECT ID_PP, median(v) AS typical FROM (SELECT DISTINCT ID_PP, DT, v FROM r WHERE v > 0) GROUP BY ID_PP
+), s AS (
+  SELECT r.*, coalesce(v > 20 * typical, false) AS spike,
+         count(v) OVER (PARTITION BY gtp, r.ID_PP, DT, v) AS n
+  FROM r LEFT JOIN t ON t.ID_PP = r.ID_PP
+), i AS (
+  SELECT gtp, ID_PP, DT, sum(v) AS total, max(v) FILTER (NOT spike) AS worth, max(n) > 1 AS repeated,
+         count(DISTINCT v) FILTER (NOT spike) > 1 AS corrected, bool_or(spike) AS spiked
+  FROM s GROUP BY gtp, ID_PP, DT
+)
+SELECT gtp, min(DT) AS dt, round_even(round(sum(total), 6), -2) + 0.0 AS fact,
+       CASE WHEN NOT bool_or(spiked AND worth IS NULL) THEN round_even(round(sum(worth), 6), -2) + 0.0 END AS clean_fact,
+       count(*) FILTER (repeated) AS repeats, count(*) FILTER (corrected) AS corrections, count(*) FILTER (spiked) AS spikes
+FROM i GROUP BY gtp, date_trunc('hour', DT)
+"""

@@ -67,3 +67,17 @@ def test_readings_are_summed_before_they_are_joined(spark):
     text = plan._jdf.queryExecution().optimizedPlan().toString()
     assert text.index("Join") < text.rindex("Aggregate [ID_PP")
     assert [tuple(r) for r in plan.collect()] == [("GVIE0002", datetime(2026, 3, 1, 10, 5), 300.0)]
+
+
+def test_clean_labels_resolve_spikes_resends_and_corrections(spark):
+    points = spark.createDataFrame([(1, "Генерация СЭС {GVIE0002}")], "ID_Point bigint, PointName string")
+    params = spark.createDataFrame([(7, 1, 153)], "ID_PP bigint, ID_Point bigint, ID_Param int")
+    values = [(9, 0, 1000.0), (9, 30, 1000.0),  # nothing to resolve
+              (10, 0, 1000.0), (10, 0, 1000.0), (10, 30, 900.0), (10, 30, 1100.0),  # one resent, one corrected
+              (11, 0, 5e6), (11, 0, 800.0), (11, 30, None),  # a spike with a sound value beside it
+              (12, 0, 5e6), (12, 30, 1000.0)]  # a spike alone
+    readings = spark.createDataFrame([(7, datetime(2026, 3, 1, h, m), v) for h, m, v in values],
+                                     "ID_PP bigint, DT timestamp_ntz, Val double")
+    rows = meters.clean_labels(points, params, readings, AS_OF).orderBy("dt").drop("gtp", "dt").collect()
+    assert [tuple(r) for r in rows] == [
+        (2000.0, 2000.0, 0, 0, 0), (4000.0, 2100.0, 1, 1, 0), (5000800.0, 800.0, 0, 0, 1), (5001000.0, None, 0, 0, 1)]
