@@ -1,6 +1,6 @@
 """Hyperparameter search for the boosted-tree model.
 
-The search samples a conditional space with a seeded random sampler; every
+The search samples its space with a seeded random sampler; every
 trial is a distributed early-stopped fit scored on the validation rows of one
 repeatable split. Trial and wall-clock budgets are both enforced. Trials are
 returned as a DataFrame, one row per trial, so ranking the best trial and
@@ -22,11 +22,8 @@ from pvforecast.config import EARLY_STOPPING_PATIENCE, TUNING_TIMEOUT_SECONDS, T
 from pvforecast.ml.boosting import BoostingParams
 from pvforecast.ml.early_stopping import fit_early_stopping
 
-NUMERIC_PARAMS = (
-    "learning_rate", "depth", "feature_fraction", "min_rows_per_leaf", "subsample",
-    "bagging_temperature", "l2_leaf_reg", "one_hot_max_size",
-)
-TEXT_PARAMS = ("loss", "bootstrap_type", "boosting_type")
+NUMERIC_PARAMS = ("learning_rate", "depth", "feature_fraction", "min_rows_per_leaf", "subsample")
+TEXT_PARAMS = ("loss",)
 
 TRIAL_SCHEMA = T.StructType(
     [T.StructField("trial", T.IntegerType()), T.StructField("score", T.DoubleType()),
@@ -39,51 +36,31 @@ TRIAL_SCHEMA = T.StructType(
 
 @dataclass(frozen=True)
 class SearchSpace:
-    """The searched ranges. Parameters without a Spark counterpart (l2 leaf
-    regularisation, bagging temperature, boosting type, one-hot size) are
-    sampled and recorded so the trial history keeps the full space."""
+    """The searched ranges, of parameters that the model receives."""
 
     losses: tuple[str, ...] = ("squared", "absolute")
     learning_rate: tuple[float, float] = (1e-5, 1.0)
     depth: tuple[int, int] = (1, 10)
     feature_fraction: tuple[float, float] = (0.01, 0.1)
     min_rows_per_leaf: tuple[int, int] = (2, 20)
-    bootstrap_types: tuple[str, ...] = ("Bayesian", "Bernoulli", "MVS")
     subsample: tuple[float, float] = (0.1, 1.0)
-    bagging_temperature: tuple[float, float] = (0.0, 10.0)
-    l2_leaf_reg: tuple[float, float] = (0.01, 1.0)
-    boosting_types: tuple[str, ...] = ("Ordered", "Plain")
-    one_hot_max_size: tuple[int, int] = (2, 20)
 
     def sample(self, rng: np.random.Generator) -> dict:
-        def log_uniform(lo, hi):
-            return float(math.exp(rng.uniform(math.log(lo), math.log(hi))))
-
-        p = {
+        return {
             "loss": str(rng.choice(self.losses)),
-            "learning_rate": log_uniform(*self.learning_rate),
+            "learning_rate": math.exp(rng.uniform(*map(math.log, self.learning_rate))),
             "depth": float(rng.integers(self.depth[0], self.depth[1] + 1)),
             "feature_fraction": float(rng.uniform(*self.feature_fraction)),
             "min_rows_per_leaf": float(rng.integers(self.min_rows_per_leaf[0], self.min_rows_per_leaf[1] + 1)),
-            "bootstrap_type": str(rng.choice(self.bootstrap_types)),
-            "l2_leaf_reg": log_uniform(*self.l2_leaf_reg),
-            "boosting_type": str(rng.choice(self.boosting_types)),
-            "one_hot_max_size": float(rng.integers(self.one_hot_max_size[0], self.one_hot_max_size[1] + 1)),
-            "subsample": None,
-            "bagging_temperature": None,
+            "subsample": float(rng.uniform(*self.subsample)),
         }
-        if p["bootstrap_type"] == "Bernoulli":
-            p["subsample"] = float(rng.uniform(*self.subsample))
-        elif p["bootstrap_type"] == "Bayesian":
-            p["bagging_temperature"] = float(rng.uniform(*self.bagging_temperature))
-        return p
 
 
 def to_boosting_params(p: dict, rounds: int, seed: int) -> BoostingParams:
     return BoostingParams(
         loss=p["loss"], learning_rate=p["learning_rate"], max_depth=int(p["depth"]),
         feature_fraction=p["feature_fraction"], min_rows_per_leaf=int(p["min_rows_per_leaf"]),
-        rounds=rounds, subsample=p["subsample"] or 1.0, seed=seed,
+        rounds=rounds, subsample=p["subsample"], seed=seed,
     )
 
 
@@ -148,20 +125,19 @@ def best_trial(trials: DataFrame) -> DataFrame:
 def parameter_importance(trials: DataFrame, buckets: int = 4) -> DataFrame:
     """Share of the variance of trial scores explained by each parameter's levels.
 
-    Numeric parameters are cut into `buckets` quantile buckets, text ones keep
-    their values, missing values form their own level. The importance is the
+    Numeric parameters are cut into `buckets` quantile buckets, equal values into
+    the same one; text ones keep their values. The importance is the
     between-level sum of squares over the total sum of squares of the score.
     """
     scored = trials.where(F.col("score").isNotNull())
     levels = []
     for p in NUMERIC_PARAMS:
-        bucket = F.ntile(buckets).over(Window.partitionBy(F.col(p).isNull()).orderBy(p))
+        below = F.percent_rank().over(Window.partitionBy(F.lit(0)).orderBy(p))
         levels.append(scored.select("trial", "score", F.lit(p).alias("parameter"),
-                                    F.when(F.col(p).isNull(), F.lit("missing"))
-                                    .otherwise(bucket.cast("string")).alias("level")))
+                                    F.least(F.floor(below * buckets), F.lit(buckets - 1)).cast("string").alias("level")))
     for p in TEXT_PARAMS:
         levels.append(scored.select("trial", "score", F.lit(p).alias("parameter"),
-                                    F.coalesce(F.col(p), F.lit("missing")).alias("level")))
+                                    F.col(p).alias("level")))
     long = levels[0]
     for part in levels[1:]:
         long = long.unionByName(part)

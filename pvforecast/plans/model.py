@@ -56,35 +56,45 @@ def choose_rounds(rows: DataFrame, params: BoostingParams = BoostingParams(),
 SELECTION_SCHEMA = "best_rounds int, rounds_run int, validation_rmse double, baseline_rmse double"
 
 
-def model_selection(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF,
+def _fingerprint(rows: DataFrame) -> tuple:
+    """Row count and an order-free sum of row hashes: equal for equal data, whatever the folder is called."""
+    hashed = F.xxhash64(*sorted(rows.columns)).cast("decimal(38,0)")
+    return tuple(map(str, rows.agg(F.count(F.lit(1)), F.sum(hashed)).first()))
+
+
+def _stored_under(rows: DataFrame, folder: str, *settings) -> str:
+    key = hashlib.sha1(repr((_fingerprint(rows), *settings)).encode()).hexdigest()[:16]
+    return f"{workspace(rows.sparkSession, folder)}/{key}"
+
+
+def model_selection(rows: DataFrame, params: BoostingParams = BoostingParams(),
                     patience: int = EARLY_STOPPING_PATIENCE) -> DataFrame:
-    """The early-stopping result for the data at `as_of`, computed once and kept under the checkpoint folder.
+    """The early-stopping result for these feature rows, kept under the checkpoint folder.
 
-    Fits that follow (single model, ensemble, daily forecast) reuse the kept
-    number of rounds instead of searching again.
+    Fits that follow on the same rows (single model, ensemble, daily forecast)
+    reuse the kept number of rounds. Any change in the rows starts a new search.
     """
-    key = hashlib.sha1(repr((data_dir, as_of, patience, BoostingParams())).encode()).hexdigest()[:16]
-    path = f"{workspace(spark, 'model_selection')}/rounds-{key}"
+    spark, path = rows.sparkSession, _stored_under(rows, "model_selection", patience, params)
     if not path_exists(spark, path):
-        es = choose_rounds(split_features(spark, data_dir, as_of), patience=patience)
+        es = choose_rounds(rows, params, patience)
         row = [(es.best_rounds, es.rounds_run, es.validation_rmse, es.baseline_rmse)]
-        spark.createDataFrame(row, SELECTION_SCHEMA).coalesce(1).write.mode("errorifexists").parquet(path)
+        spark.createDataFrame(row, SELECTION_SCHEMA).coalesce(1).write.mode("append").parquet(path)
     return spark.read.schema(SELECTION_SCHEMA).parquet(path)
 
 
-def selected_rounds(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> int:
-    return int(model_selection(spark, data_dir, as_of).first()["best_rounds"])
+def selected_rounds(rows: DataFrame, params: BoostingParams = BoostingParams()) -> int:
+    return int(model_selection(rows, params).first()["best_rounds"])
 
 
 def early_stopping_fit(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Rounds kept and run by early stopping, with validation and mean-predictor RMSE."""
-    return model_selection(spark, data_dir, as_of)
+    return model_selection(split_features(spark, data_dir, as_of))
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """One regressor on all feature rows; a prediction for every scoring row."""
     rows = split_features(spark, data_dir, as_of)
-    model = fit_one(rows, BoostingParams(), rounds=selected_rounds(spark, data_dir, as_of))
+    model = fit_one(rows, BoostingParams(), rounds=selected_rounds(rows))
     score = scoring(spark, data_dir, as_of).withColumn("station_code", _station_code())
     return predict(model, score).select("gtp", "datetime_msc", "prediction")
 
@@ -98,7 +108,7 @@ def fit_bagged_ensemble(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
     """Mean, least and greatest prediction of 50 bootstrap members for every scoring row."""
     rows = split_features(spark, data_dir, as_of)
     model = fit_bagged(rows, BoostingParams(), members=members, seed=BAGGING_SEED,
-                       rounds=selected_rounds(spark, data_dir, as_of), parallelism=MEMBER_THREADS)
+                       rounds=selected_rounds(rows), parallelism=MEMBER_THREADS)
     score = scoring(spark, data_dir, as_of).withColumn("station_code", _station_code())
     return model.transform(score).select("gtp", "datetime_msc", "prediction", "member_min", "member_max")
 
@@ -106,10 +116,9 @@ def fit_bagged_ensemble(spark: SparkSession, data_dir: str, as_of: str = DEFAULT
 def generate_forecast(train: DataFrame, score: DataFrame, as_of: str, members: int = BAGGING_MEMBERS,
                       rounds: int | None = None, params: BoostingParams = BoostingParams()) -> DataFrame:
     """Fit the bagged model on `train`, predict `score` and post-process into forecast rows."""
-    spark = train.sparkSession
     rows = train_validation_split(dops.feature_matrix(train)).checkpoint(eager=True)
     if rounds is None:
-        rounds = choose_rounds(rows, params).best_rounds
+        rounds = selected_rounds(rows, params)
     model = fit_bagged(rows, params, members=members, seed=BAGGING_SEED, rounds=rounds, parallelism=MEMBER_THREADS)
     scored = model.transform(score.withColumn("station_code", _station_code()))
     return postprocess_forecast(scored, train, as_of)
@@ -129,8 +138,7 @@ def append_forecasts_once(spark: SparkSession, forecasts: DataFrame, path: str,
 def forecast_generation(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Fit, predict and post-process 49 hours per station; append the rows to the forecast table."""
     out = f"{workspace(spark, 'forecast_generation', fresh=True)}/generation_forecast"
-    fc = generate_forecast(training(spark, data_dir, as_of), scoring(spark, data_dir, as_of), as_of,
-                           rounds=selected_rounds(spark, data_dir, as_of))
+    fc = generate_forecast(training(spark, data_dir, as_of), scoring(spark, data_dir, as_of), as_of)
     report = append_forecasts_once(spark, fc, out, as_of)
     if report:
         log.info("stored %d forecast rows for %d stations", report.rows, report.stations)
@@ -155,7 +163,7 @@ def daily_forecast_run(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
     if path_exists(spark, appended):
         weather = weather.unionByName(spark.read.schema(WEATHER_VINTAGES).parquet(appended))
     fc = generate_forecast(training(spark, data_dir, as_of, weather), scoring(spark, data_dir, as_of, weather), as_of,
-                           members=members, rounds=rounds or selected_rounds(spark, data_dir, as_of))
+                           members=members, rounds=rounds)
     out = f"{run_dir}/generation_forecast"
     report = append_forecasts_once(spark, fc, out, as_of)
     if report:
@@ -167,31 +175,29 @@ def daily_forecast_run(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_
 # --- tuning ------------------------------------------------------------------------
 
 
-def _study_path(spark: SparkSession, data_dir: str, as_of: str, settings: dict) -> str:
-    key = hashlib.sha1(repr((data_dir, as_of, sorted(settings.items()))).encode()).hexdigest()[:16]
-    return f"{workspace(spark, 'tuning')}/study-{key}"
-
-
 def tuning_trials(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF, n_trials: int = 8,
                   timeout: float = 180.0, patience: int = 20, max_rounds: int = 60) -> DataFrame:
-    """The trial history of a search, computed once and kept under the checkpoint folder."""
+    """The trial history of a search on the data at `as_of`, kept under the checkpoint folder for these very rows."""
     settings = dict(n_trials=n_trials, timeout=timeout, patience=patience, max_rounds=max_rounds)
-    path = _study_path(spark, data_dir, as_of, settings)
+    rows = split_features(spark, data_dir, as_of)
+    path = _stored_under(rows, "tuning", sorted(settings.items()))
     if not path_exists(spark, path):
-        rows = split_features(spark, data_dir, as_of)
         trials = tuning.search_hyperparameters(
             spark, rows.where(~F.col("is_validation")), rows.where(F.col("is_validation")),
-            n_trials=n_trials, timeout=timeout, patience=patience, max_rounds=max_rounds,
+            **settings,
         )
-        trials.write.mode("errorifexists").parquet(path)
+        trials.write.mode("append").parquet(path)
     return spark.read.schema(tuning.TRIAL_SCHEMA).parquet(path)
 
 
 def tune_model(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
-    """Every trial of the search, with the best one flagged."""
+    """Every trial of the search, with the best one flagged and the importance of each searched parameter."""
     trials = tuning_trials(spark, data_dir, as_of)
     best = tuning.best_trial(trials).select("trial", F.lit(True).alias("is_best"))
-    return trials.join(best, "trial", "left").withColumn("is_best", F.coalesce("is_best", F.lit(False)))
+    ranked = tuning.parameter_importance(trials).collect()  # one row for each searched parameter
+    importances = F.create_map(*(F.lit(x) for r in ranked for x in (r["parameter"], r["importance"])))
+    return trials.join(best, "trial", "left").withColumns(
+        {"is_best": F.coalesce("is_best", F.lit(False)), "importances": importances})
 
 
 def best_trial(spark: SparkSession, data_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:

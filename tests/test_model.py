@@ -8,6 +8,7 @@ from pvforecast.ml.early_stopping import fit_early_stopping
 from pvforecast.ml.split import train_validation_split
 from pvforecast.ml import tuning
 from pvforecast.operators.datasets import feature_matrix
+from pvforecast.plans import model
 from pvforecast.plans.common import training
 
 
@@ -27,8 +28,8 @@ def test_split_share_and_repeatability(spark, small_dir):
 def test_bagged_ensemble_laws_and_holdout(spark, small_dir):
     rows = _rows(spark, small_dir)
     fit, val = rows.where("not is_validation"), rows.where("is_validation")
-    model = fit_bagged(fit, BoostingParams(), members=3, rounds=3, parallelism=3)
-    pred = model.transform(val).cache()
+    ensemble = fit_bagged(fit, BoostingParams(), members=3, rounds=3, parallelism=3)
+    pred = ensemble.transform(val).cache()
     assert pred.where("member_min > prediction + 1e-6 OR prediction > member_max + 1e-6").count() == 0
     mean = fit.agg(F.avg("label")).first()[0]
     err = pred.agg(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)).alias("m"),
@@ -58,3 +59,19 @@ def test_search_respects_budgets(spark, small_dir):
     assert best["n_trials"] == 3 and best["score"] == max(r["score"] for r in trials.collect())
     imp = tuning.parameter_importance(trials).collect()
     assert all(0.0 <= r["importance"] <= 1.0 + 1e-9 for r in imp)
+
+
+def test_importance_puts_equal_values_into_one_level(spark):
+    trials = spark.createDataFrame(
+        [(k, float(k % 2), 0.1 + k % 2, 3.0, 0.05, 5.0, 0.5, "squared") for k in range(8)],
+        "trial int, score double, learning_rate double, depth double, feature_fraction double, "
+        "min_rows_per_leaf double, subsample double, loss string")
+    importance = {r["parameter"]: r["importance"] for r in tuning.parameter_importance(trials).collect()}
+    assert importance.pop("learning_rate") == 1.0
+    assert set(importance.values()) == {0.0}
+
+
+def test_stored_selections_follow_the_data(spark):
+    rows = spark.range(20).withColumn("label", F.col("id") * 1.5)
+    assert model._fingerprint(rows) == model._fingerprint(rows.repartition(3))
+    assert model._fingerprint(rows) != model._fingerprint(rows.withColumn("label", F.col("label") + (F.col("id") == 7).cast("int")))
