@@ -9,6 +9,8 @@ reach the Parquet scan (`ReadSchema`, `PushedFilters`).
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,25 +74,28 @@ def scan_table(
     return df.select(*columns) if columns else df
 
 
+def time_ranges(first: datetime, last: datetime, partitions: int) -> list[str]:
+    """Conditions on DT that cut the readings from `first` to `last` into equal spans, without gap or overlap."""
+    cuts = [f"'{(first + (last - first) * k / partitions).replace(microsecond=0)}'" for k in range(1, partitions)]
+    if not cuts:
+        return ["1 = 1"]
+    return [f"DT < {cuts[0]} OR DT IS NULL", *(f"DT >= {a} AND DT < {b}" for a, b in pairwise(cuts)), f"DT >= {cuts[-1]}"]
+
+
 def scan_meter_readings(
     spark: SparkSession, url: str, table: str = "PointMains", partitions: int = 64,
-    lower_bound: int = 0, upper_bound: int = 1 << 62, options: dict[str, str] | None = None,
+    options: dict[str, str] | None = None,
 ) -> DataFrame:
-    """Read meter readings from a database in `partitions` parallel range scans on ID_PP."""
-    return (
-        spark.read.format("jdbc")
-        .option("url", url)
-        .option("dbtable", table)
-        .option("partitionColumn", "ID_PP")
-        .option("lowerBound", str(lower_bound))
-        .option("upperBound", str(upper_bound))
-        .option("numPartitions", str(partitions))
-        .option("preferTimestampNTZ", "true")
-        .options(**(options or {}))
-        .load()
-        .select("ID_PP", F.col("DT").cast("timestamp_ntz").alias("DT"),
-                F.col("Val").cast("double").alias("Val"))
-    )
+    """Read meter readings from a database in `partitions` parallel scans.
+
+    The scans divide the time that the table spans, so that a meter with very
+    many readings is spread over all of them.
+    """
+    properties = {"preferTimestampNTZ": "true", **(options or {})}
+    span = spark.read.jdbc(url, f"(SELECT MIN(DT) AS a, MAX(DT) AS b FROM {table}) span", properties=properties).first()
+    ranges = ["1 = 1"] if span["a"] is None else time_ranges(span["a"], span["b"], partitions)
+    return spark.read.jdbc(url, table, predicates=ranges, properties=properties).select(
+        "ID_PP", F.col("DT").cast("timestamp_ntz").alias("DT"), F.col("Val").cast("double").alias("Val"))
 
 
 def lookback_start(as_of: str, days: int) -> Column:

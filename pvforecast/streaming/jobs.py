@@ -39,7 +39,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, files_per_trigger
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return nan_as_null(reader.parquet(table_path(data_dir, name) + "*"))
+    # A file stream takes a single file only by a pattern; this one matches the table's own path and no other.
+    path = table_path(data_dir, name)
+    return nan_as_null(reader.parquet(f"{path[:-1]}[{path[-1]}]"))
 
 
 def _changelog_writer(path: str):

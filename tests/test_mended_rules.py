@@ -9,6 +9,7 @@ from pvforecast.ml.early_stopping import stopping_point
 from pvforecast.operators import meters
 from pvforecast.operators.ingest import ingest_exactly_once
 from pvforecast.sources.sinks import latest_version, read_latest, write_version
+from pvforecast.sources.tables import time_ranges
 
 AS_OF = "2026-03-15 09:00:00"
 
@@ -81,3 +82,13 @@ def test_clean_labels_resolve_spikes_resends_and_corrections(spark):
     rows = meters.clean_labels(points, params, readings, AS_OF).orderBy("dt").drop("gtp", "dt").collect()
     assert [tuple(r) for r in rows] == [
         (2000.0, 2000.0, 0, 0, 0), (4000.0, 2100.0, 1, 1, 0), (5000800.0, 800.0, 0, 0, 1), (5001000.0, None, 0, 0, 1)]
+
+
+def test_database_ranges_hold_every_reading_once(spark):
+    first, last = datetime(2026, 3, 1), datetime(2026, 3, 2, 7, 13, 1)
+    times = spark.sql("SELECT explode(sequence(timestamp_ntz'2026-03-01', timestamp_ntz'2026-03-02 07:13:01', "
+                      "interval 1 second)) AS DT UNION ALL SELECT NULL").cache()
+    for partitions in (1, 2, 7):
+        counts = [times.where(r).count() for r in time_ranges(first, last, partitions)]
+        assert len(counts) == partitions and sum(counts) == times.count()
+        assert max(counts) - min(counts) <= 2

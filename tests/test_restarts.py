@@ -39,19 +39,20 @@ def test_streaming_actuals_resume_from_checkpoint(spark, small_dir, scratch):
     part_a, part_b = readings.randomSplit([0.6, 0.4], seed=7)
     part_a.coalesce(1).write.parquet(f"{scratch}/a")
     part_b.unionByName(readings.limit(500)).coalesce(1).write.parquet(f"{scratch}/b")
-    os.makedirs(f"{src}/point_mains.parquet.d")
+    os.makedirs(f"{src}/point_mains.parquet")
+    shutil.copytree(f"{scratch}/a", f"{src}/point_mains.parquet.bak")  # a neighbour that is no part of the table
     out = f"{scratch}/out"
 
     def land(folder, name):
         part = next(f for f in os.listdir(folder) if f.endswith(".parquet"))
-        shutil.copy(f"{folder}/{part}", f"{src}/point_mains.parquet.d/{name}.parquet")
+        shutil.copy(f"{folder}/{part}", f"{src}/point_mains.parquet/{name}.parquet")
 
     land(f"{scratch}/a", "a")
     jobs.stream_hourly_actuals(spark, src, out)
     jobs.fold_changelog(spark, f"{out}/changelog", ("gtp", "hour_start"))
     land(f"{scratch}/b", "b")
     got = jobs.stream_hourly_actuals(spark, src, out)
-    everything = spark.read.schema(POINT_MAINS).parquet(f"{src}/point_mains.parquet.d")
+    everything = spark.read.schema(POINT_MAINS).parquet(f"{src}/point_mains.parquet")
     everything.write.parquet(f"{scratch}/all/point_mains.parquet")
     for name in ("points", "point_params"):
         shutil.copy(f"{small_dir}/{name}.parquet", f"{scratch}/all/{name}.parquet")
@@ -105,6 +106,7 @@ def test_streaming_ingest_resumes_without_repeating_payloads(spark, odd_dir, scr
     first, second = payloads.where("payload_id % 2 = 0"), payloads.where("payload_id % 2 = 1")
     for name, part in (("a", first), ("b", second)):
         part.coalesce(1).write.parquet(f"{scratch}/{name}")
+    shutil.copytree(f"{scratch}/a", f"{src}/point_mains.parquet.bak")  # a neighbour that is no part of the table
     out = f"{scratch}/out"
 
     def land(name):
