@@ -130,6 +130,25 @@ def test_license_notices(spark, nothing):
     assert licenses.find_notices(nothing, templates).count() == 0
 
 
+def test_whole_licenses_are_told_apart(spark):
+    templates = licenses.license_templates()
+    rows = [(k, f"{'word ' * k}{text} and so on", name) for k, (name, text) in enumerate(templates)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, name string")
+    found = {}
+    for r in licenses.find_notices(documents, spark.createDataFrame(templates, "license string, text string")).collect():
+        found.setdefault(r["doc_id"], set()).add(r["license"])
+    found[next(k for k, _, name in rows if name == "MPL-1.1")].remove("LicenseRef-All-Rights-Reserved")  # is part of its text
+    assert found == {k: {name} for k, _, name in rows}
+
+
+def test_short_notice_in_longer_text(spark):
+    templates = spark.createDataFrame([("reserved", "All rights reserved.")], "license string, text string")
+    documents = spark.createDataFrame([(1, "Some words. ALL rights\nreserved. More words follow here."), (2, "all rights reserved."),
+                                       (3, "all rights"), (4, "not all rights are reserved. at all")], "doc_id bigint, text string")
+    assert sorted(map(tuple, licenses.find_notices(documents, templates).collect())) == [
+        (1, "reserved", 2, 1, 1), (2, "reserved", 0, 1, 1)]
+
+
 def test_mixture_keeps_all_and_meets_weights(spark, nothing):
     documents = spark.createDataFrame([(k, "a b c", "big" if k % 10 else "small") for k in range(3000)],
                                       "doc_id bigint, text string, source string")
