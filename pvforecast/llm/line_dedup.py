@@ -25,7 +25,8 @@ def line_hashes(documents: DataFrame, min_chars: int = MIN_LINE_CHARS) -> DataFr
     """Position and key hash of every line whose key has at least `min_chars` characters.
 
     A line's key is the line without blanks at its ends and with A-Z lower-cased.
-    Two 64-bit hashes stand for it, so different lines do not meet.
+    Two 64-bit hashes stand for it, so different lines do not meet. The second
+    starts from a constant: one that went on from the first would add nothing.
     """
     lines = documents.where("doc_id is not null").select(
         "doc_id", F.posexplode(F.split("text", "\n", -1)).alias("position", "line"))
@@ -33,7 +34,7 @@ def line_hashes(documents: DataFrame, min_chars: int = MIN_LINE_CHARS) -> DataFr
         F.char_length("line") >= min_chars)
     key = stripped.select("doc_id", "position", ascii_lower(F.col("line")).alias("key"))
     return key.select("doc_id", "position", F.xxhash64("key").alias("hash"),
-                      F.xxhash64("key", F.lit(1)).alias("check"))
+                      F.xxhash64(F.lit(1), "key").alias("check"))
 
 
 def shared_lines(hashes: DataFrame, min_documents: int = MIN_DOCUMENTS) -> DataFrame:

@@ -106,6 +106,12 @@ def test_exact_copies_in_two_arrivals(spark, documents, texts, digest):
     assert {r[0]: tuple(r[1:]) for r in got} == expected
 
 
+def test_second_line_hash_does_not_follow_from_the_first(spark):
+    line = "a line of more than twenty characters"
+    hashes = line_dedup.line_hashes(spark.createDataFrame([(1, line)], "doc_id bigint, text string"))
+    assert hashes.where(F.col("check") == F.xxhash64(F.lit(line), F.lit(1))).count() == 0
+
+
 def test_benchmark_items(spark, documents, texts, nothing):
     long = WORD.findall(texts[8])
     items = [(1, " ".join(long[500:530])), (2, " ".join(long[9000:9024] + ["other"] * 6)),
