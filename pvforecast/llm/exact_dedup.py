@@ -109,8 +109,11 @@ def resolve_copies(documents: DataFrame, kept: DataFrame, digest=full_digest) ->
 
 
 def stream_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The documents table as a stream of files. The one-letter class makes Spark accept a single file too."""
-    return spark.readStream.schema(DOCUMENT_SCHEMA).parquet(table_path(data_dir, "documents")[:-1] + "[t]")
+    """The documents table as a stream of files, late ones with old time stamps included.
+
+    The one-letter class makes Spark accept a single file too.
+    """
+    return spark.readStream.schema(DOCUMENT_SCHEMA).option("maxFileAge", "36500d").parquet(table_path(data_dir, "documents")[:-1] + "[t]")
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

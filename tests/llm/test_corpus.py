@@ -1,10 +1,13 @@
 """Corpus operators against brute force on small rows made up for these tests."""
 
 import hashlib
+import os
 import re
 import tempfile
+import time
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -106,6 +109,17 @@ def test_exact_copies_in_two_arrivals(spark, documents, texts, digest):
     assert {r[0]: tuple(r[1:]) for r in got} == expected
 
 
+def test_exact_copies_read_late_files_with_old_time_stamps(spark):
+    folder, state = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
+    for k, age in enumerate((0, 30 * 86400)):
+        part = f"{folder}/documents.parquet/part-{k}.parquet"
+        os.makedirs(os.path.dirname(part), exist_ok=True)
+        pd.DataFrame({"doc_id": [k], "text": [f"text {k}"], "lang": "en", "source": "s", "n_chars": [6]}).to_parquet(part)
+        os.utime(part, (time.time() - age,) * 2)
+        kept = exact_dedup.kept_documents(exact_dedup.stream_documents(spark, folder), state)
+    assert exact_dedup.resolve_copies(spark.read.parquet(f"{folder}/documents.parquet"), kept).count() == 2
+
+
 def test_second_line_hash_does_not_follow_from_the_first(spark):
     line = "a line of more than twenty characters"
     hashes = line_dedup.line_hashes(spark.createDataFrame([(1, line)], "doc_id bigint, text string"))
