@@ -82,23 +82,39 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, sample_rows: int = SAM
     """
     chosen = (labels.where("toxic is not null and doc_id is not null").select("doc_id", "toxic")
               .orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").limit(sample_rows))
-    sample = (documents.select("doc_id", "text").where(F.octet_length("text") <= sample_text_bytes)
-              .join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").toArrow())
-    sample = sample.take(np.argsort(sample["doc_id"].to_numpy(), kind="stable")).combine_chunks()
+    texts = (documents.select("doc_id", "text").where(F.octet_length("text") <= sample_text_bytes)
+             .join(F.broadcast(chosen), "doc_id").groupBy("doc_id").agg(F.max("toxic").alias("toxic"), F.max("text").alias("text")))
+    sample = distinct_features(texts).toArrow()
     marks = sample["toxic"].to_numpy()
     if len(set(marks.tolist())) < 2:
         return None
-    rows: list[tuple[np.ndarray, int]] = []
-    for first, data, offsets in text_slices(pa.concat_arrays(sample["text"].chunks)):
-        text, features = (np.concatenate(x) for x in zip(
-            *ngram_features(words_of(data, offsets, LETTERS_AND_DIGITS)), strict=True))
-        distinct = np.unique((text << FEATURE_BITS) | features)
-        cuts = np.searchsorted(distinct >> FEATURE_BITS, np.arange(len(offsets)))
-        for k in range(len(offsets) - 1):
-            rows.append((distinct[cuts[k]:cuts[k + 1]] & ((1 << FEATURE_BITS) - 1), int(marks[first + k])))
-    common = np.bincount(np.concatenate([features for features, _ in rows]), minlength=1 << FEATURE_BITS) >= MIN_TEXTS
-    order = np.random.default_rng(3).permutation(len(rows))
-    return fit_ftrl((rows[k][0][common[rows[k][0]]], rows[k][1]) for k in order)
+    order = np.argsort(sample["doc_id"].to_numpy(), kind="stable")
+    rows, seen = [], np.zeros(1 << FEATURE_BITS, np.int32)
+    for chunk in sample["features"].chunks:
+        rows += np.split(chunk.flatten().to_numpy(), np.cumsum(chunk.value_lengths().to_numpy())[:-1])
+    for features in rows:
+        seen[features] += 1
+    for k, features in enumerate(rows):
+        rows[k] = features[seen[features] >= MIN_TEXTS]
+    del sample, chunk, features
+    return fit_ftrl([(rows[k], int(marks[k])) for k in order[np.random.default_rng(3).permutation(len(order))]])
+
+
+def distinct_features(texts: DataFrame) -> DataFrame:
+    """doc_id, toxic and the sorted distinct feature numbers of each text."""
+    def featurise(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_slices(batch.column("text")):
+                text, features = (np.concatenate(x) for x in zip(
+                    *ngram_features(words_of(data, offsets, LETTERS_AND_DIGITS)), strict=True))
+                distinct = np.unique((text << FEATURE_BITS) | features)
+                ends = pa.array(np.searchsorted(distinct >> FEATURE_BITS, np.arange(len(offsets))), pa.int32())
+                numbers = pa.array((distinct & ((1 << FEATURE_BITS) - 1)).astype(np.int32))
+                rows = [batch.column(c).slice(first, len(offsets) - 1) for c in ("doc_id", "toxic")]
+                yield pa.RecordBatch.from_arrays([*rows, pa.ListArray.from_arrays(ends, numbers)], ["doc_id", "toxic", "features"])
+
+    return texts.select(F.col("doc_id").cast("bigint"), F.col("toxic").cast("int"), "text").mapInArrow(
+        featurise, "doc_id bigint, toxic int, features array<int>")
 
 
 def _scores(column: pa.Array, model: SparseModel | None, weights: np.ndarray) -> np.ndarray:
