@@ -102,16 +102,16 @@ def test_daily_run_twice_appends_nothing_new(spark, small_dir, scratch):
 def test_streaming_ingest_resumes_without_repeating_payloads(spark, odd_dir, scratch):
     payloads = read_table(spark, odd_dir, "weather_payloads")
     src = f"{scratch}/src"
-    os.makedirs(f"{src}/weather_payloads.parquet.d")
+    os.makedirs(f"{src}/weather_payloads.parquet")
     first, second = payloads.where("payload_id % 2 = 0"), payloads.where("payload_id % 2 = 1")
     for name, part in (("a", first), ("b", second)):
         part.coalesce(1).write.parquet(f"{scratch}/{name}")
-    shutil.copytree(f"{scratch}/a", f"{src}/point_mains.parquet.bak")  # a neighbour that is no part of the table
+    shutil.copytree(f"{scratch}/a", f"{src}/weather_payloads.parquet.bak")  # a neighbour that is no part of the table
     out = f"{scratch}/out"
 
     def land(name):
         part = next(f for f in os.listdir(f"{scratch}/{name}") if f.endswith(".parquet"))
-        shutil.copy(f"{scratch}/{name}/{part}", f"{src}/weather_payloads.parquet.d/{name}.parquet")
+        shutil.copy(f"{scratch}/{name}/{part}", f"{src}/weather_payloads.parquet/{name}.parquet")
 
     land("b")
     jobs.stream_weather_ingest(spark, src, out)
