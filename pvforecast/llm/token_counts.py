@@ -8,16 +8,50 @@ finds where documents that cross block boundaries began.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pvforecast.llm.common import keep
 
 CHUNK_BLOCKS = 1024
+RANGE_BYTES = 4 << 20
+
+
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the path there."""
+    return fs.FileSystem.from_uri(re.sub("^(file:)?/+", "file:///", uri))
+
+
+def read_token_files(spark: SparkSession, folder: str, token_type: str = "<u2", range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The flat token files of `folder` in byte ranges: file, block and the raw bytes `tokens`.
+
+    Ranges of one file are read by different tasks, so every executor must reach
+    `folder`. Only whole tokens are read: an incomplete last one is left out. Empty
+    files have no rows.
+    """
+    size = np.dtype(token_type).itemsize
+    step = max(1, range_bytes // size) * size
+    files = spark.read.format("binaryFile").load(folder).select(F.col("path").alias("file"), (F.col("length") - F.col("length") % size).alias("size"))
+    ranges = files.where("size > 0").select("file", "size", F.explode(F.sequence(F.lit(0), F.expr(f"(size - 1) div {step}"))).alias("block"))
+
+    def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                where, path = file_system(row["file"])
+                with where.open_input_file(path) as source:
+                    source.seek(row["block"] * step)
+                    tokens = source.read(min(step, row["size"] - row["block"] * step))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([row["file"]]), pa.array([row["block"]], pa.int64()), pa.array([tokens], pa.binary())],
+                    ["file", "block", "tokens"])
+
+    return ranges.repartition("file", "block").mapInArrow(read, "file string, block bigint, tokens binary")
 
 
 def scan_separators(blocks: DataFrame, separator: int, token_type: str = "<u2") -> DataFrame:

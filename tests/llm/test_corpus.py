@@ -195,6 +195,22 @@ def test_token_counts_across_blocks(spark):
     assert sorted(map(tuple, got)) == sorted(expected)
 
 
+def test_documents_of_token_files_cross_byte_ranges(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    expected = []
+    for name, size in (("a", 5000), ("b", 1), ("c", 0), ("d", 64)):
+        tokens = rng.integers(0, 30, size).astype("<u2")
+        (tmp_path / name).write_bytes(tokens.tobytes() + b"x" * (name == "d"))  # a byte is no whole token
+        ends = [*np.flatnonzero(tokens == 0), *([size] if size and tokens[-1] else [])]
+        expected += [(name, int(b - a - 1)) for a, b in zip([-1, *ends[:-1]], ends)]
+    blocks = token_counts.read_token_files(spark, str(tmp_path), range_bytes=33)
+    got = token_counts.token_counts(blocks, 0).select(F.substring_index("file", "/", -1), "n_tokens")
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
+    assert token_counts.token_counts(blocks.where("block < 0"), 0).count() == 0
+    nulls = spark.createDataFrame([("f", 0, None), ("f", 1, b"\1\0\0\0"), (None, 0, b"\1\0")], "file string, block bigint, tokens binary")
+    assert [r["n_tokens"] for r in token_counts.token_counts(nulls, 0).collect()] == [1]
+
+
 def test_models_on_held_out_documents(spark, small_dir, documents, nothing):
     data = small_dir.replace("sf0.001", "sf0.1")
     scores = toxicity.toxicity_scores(spark, data).where("held_out").join(
