@@ -1,10 +1,11 @@
 """Run one job from the command line.
 
-    python -m pvforecast JOB DATA_DIR [--as-of "YYYY-MM-DD HH:MM:SS"] [--out PATH]
+    python -m pvforecast JOB DATA_DIR [--as-of "YYYY-MM-DD HH:MM:SS"] [--out PATH] [--run-dir PATH]
 
 JOB is the name of a job function in `pvforecast.plans` (for example
 `daily_forecast_run`, `build_actuals`, `meter_gaps`). The result is written as
-Parquet to PATH, or its first rows are shown.
+Parquet to PATH, or its first rows are shown. Daily runs that name the same
+--run-dir build on each other: it keeps their archive rows and forecasts.
 """
 
 from __future__ import annotations
@@ -36,12 +37,14 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("data_dir")
     parser.add_argument("--as-of", dest="as_of")
     parser.add_argument("--out")
+    parser.add_argument("--run-dir", dest="run_dir")
     args = parser.parse_args(argv)
     job = find_job(args.job)
     if job is None:
         parser.error(f"unknown job {args.job!r}")
     spark = SparkSession.builder.appName(f"pvforecast-{args.job}").getOrCreate()
-    kwargs = {"as_of": args.as_of} if args.as_of and "as_of" in inspect.signature(job).parameters else {}
+    kwargs = {name: getattr(args, name) for name in ("as_of", "run_dir")
+              if getattr(args, name) and name in inspect.signature(job).parameters}
     df = job(spark, args.data_dir, **kwargs)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

@@ -1,17 +1,15 @@
 """Hyperparameter search for the boosted-tree model.
 
-The search samples its space with a seeded random sampler; every
-trial is a distributed early-stopped fit scored on the validation rows of one
-repeatable split. Trial and wall-clock budgets are both enforced. Trials are
-returned as a DataFrame, one row per trial, so ranking the best trial and
-measuring parameter importance are ordinary Spark aggregations.
+Trials run side by side, each an early-stopped fit in a task of its own, scored
+on the validation rows. The next ones are proposed from the results so far, and
+trials that fall behind are given up early. The trials are a table.
 """
 
 from __future__ import annotations
 
 import math
 import time
-from dataclasses import dataclass
+from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -19,95 +17,93 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pvforecast.config import EARLY_STOPPING_PATIENCE, TUNING_TIMEOUT_SECONDS, TUNING_TRIALS
-from pvforecast.ml.boosting import BoostingParams
-from pvforecast.ml.early_stopping import fit_early_stopping
-
-NUMERIC_PARAMS = ("learning_rate", "depth", "feature_fraction", "min_rows_per_leaf", "subsample")
-TEXT_PARAMS = ("loss",)
+from pvforecast.ml.boosting import fit_rounds, no_trees
+from pvforecast.ml.early_stopping import split_rows
+from pvforecast.ml.parzen import Parameter, propose
+from pvforecast.ml.trees import BoostingParams, grow_tree, poisson_weights
+
+# The searched ranges. The share of rows and the temperature each exist with one way of weighing rows only.
+SPACE = (
+    Parameter("loss", choices=("squared", "absolute")),
+    Parameter("learning_rate", low=1e-5, high=1.0, log=True),
+    Parameter("max_depth", low=1, high=10, whole=True),
+    Parameter("feature_fraction", low=0.01, high=0.1),
+    Parameter("min_rows_per_leaf", low=2, high=20, whole=True),
+    Parameter("l2", low=0.01, high=1.0, log=True),
+    Parameter("bootstrap", choices=("none", "bernoulli", "bayesian")),
+    Parameter("subsample", low=0.1, high=1.0, when=("bootstrap", "bernoulli")),
+    Parameter("bagging_temperature", low=0.0, high=10.0, when=("bootstrap", "bayesian")),
+)
+_RESULTS = ("trial", "score", "train_score", "best_rounds", "rounds_run", "given_up", "seconds")
+# A trial may be given up from this round on, once so many others are done.
+GIVE_UP_ROUND = 20
+GIVE_UP_TRIALS = 8
 
 TRIAL_SCHEMA = T.StructType(
     [T.StructField("trial", T.IntegerType()), T.StructField("score", T.DoubleType()),
      T.StructField("train_score", T.DoubleType()), T.StructField("best_rounds", T.IntegerType()),
-     T.StructField("rounds_run", T.IntegerType()), T.StructField("seconds", T.DoubleType())]
-    + [T.StructField(p, T.DoubleType()) for p in NUMERIC_PARAMS]
-    + [T.StructField(p, T.StringType()) for p in TEXT_PARAMS]
-)
+     T.StructField("rounds_run", T.IntegerType()), T.StructField("given_up", T.BooleanType()), T.StructField("seconds", T.DoubleType())]
+    + [T.StructField(p.name, T.StringType() if p.choices else T.DoubleType()) for p in SPACE])
 
 
-@dataclass(frozen=True)
-class SearchSpace:
-    """The searched ranges, of parameters that the model receives."""
-
-    losses: tuple[str, ...] = ("squared", "absolute")
-    learning_rate: tuple[float, float] = (1e-5, 1.0)
-    depth: tuple[int, int] = (1, 10)
-    feature_fraction: tuple[float, float] = (0.01, 0.1)
-    min_rows_per_leaf: tuple[int, int] = (2, 20)
-    subsample: tuple[float, float] = (0.1, 1.0)
-
-    def sample(self, rng: np.random.Generator) -> dict:
-        return {
-            "loss": str(rng.choice(self.losses)),
-            "learning_rate": math.exp(rng.uniform(*map(math.log, self.learning_rate))),
-            "depth": float(rng.integers(self.depth[0], self.depth[1] + 1)),
-            "feature_fraction": float(rng.uniform(*self.feature_fraction)),
-            "min_rows_per_leaf": float(rng.integers(self.min_rows_per_leaf[0], self.min_rows_per_leaf[1] + 1)),
-            "subsample": float(rng.uniform(*self.subsample)),
-        }
-
-
-def to_boosting_params(p: dict, rounds: int, seed: int) -> BoostingParams:
-    return BoostingParams(
-        loss=p["loss"], learning_rate=p["learning_rate"], max_depth=int(p["depth"]),
-        feature_fraction=p["feature_fraction"], min_rows_per_leaf=int(p["min_rows_per_leaf"]),
-        rounds=rounds, subsample=p["subsample"], seed=seed,
-    )
+def to_boosting_params(values: dict, rounds: int, seed: int) -> BoostingParams:
+    whole = {p.name for p in SPACE if p.whole}
+    return BoostingParams(rounds=rounds, seed=seed, **{k: int(v) if k in whole else v for k, v in values.items()})
 
 
-def _r2(mse: float, variance: float | None) -> float | None:
-    return None if not variance else 1.0 - mse / variance
+def _ceiling(curves: list[np.ndarray]) -> list[float] | None:
+    """The middle of what earlier trials had reached by each round, open for the first rounds."""
+    if len(curves) < GIVE_UP_TRIALS:
+        return None
+    longest = max(map(len, curves))
+    reached = [np.append(c := np.minimum.accumulate(curve), np.full(longest - len(c), c[-1])) for curve in curves]
+    middle = np.median(reached, axis=0)
+    middle[:GIVE_UP_ROUND] = np.inf
+    return [math.inf, *middle.tolist()]
 
 
 def search_hyperparameters(
     spark: SparkSession,
     fitting: DataFrame,
     validation: DataFrame,
-    space: SearchSpace = SearchSpace(),
+    space: tuple[Parameter, ...] = SPACE,
     n_trials: int = TUNING_TRIALS,
     timeout: float = TUNING_TIMEOUT_SECONDS,
     seed: int = 118,
     patience: int = EARLY_STOPPING_PATIENCE,
     max_rounds: int = 1000,
+    parallelism: int = 8,
 ) -> DataFrame:
     """Run trials until `n_trials` are done or `timeout` seconds have passed; one row per trial.
 
-    `score` is R-squared on the validation rows at the best round; `train_score`
-    the same on the fitting rows, to show overfitting.
+    `score` is R-squared on the validation rows at the best round, `train_score` the
+    same on the fitting rows, to show overfitting. The first trial runs alone, so
+    that any time budget gives a result. Trials that have begun are finished.
     """
-    rng = np.random.default_rng(seed)
-    fitting, validation = fitting.persist(), validation.persist()
-    started = time.monotonic()
-    rows = []
-    try:
-        for trial in range(n_trials):
-            if rows and time.monotonic() - started >= timeout:
-                break
-            p = space.sample(rng)
-            t0 = time.monotonic()
-            es = fit_early_stopping(fitting, validation, to_boosting_params(p, max_rounds, seed),
-                                    patience=patience, max_rounds=max_rounds, with_train_curve=True)
-            score = _r2(es.validation_rmse ** 2, es.validation_variance)
-            train_rmse = es.train_curve[es.best_rounds - 1] if es.train_curve else None
-            train_score = _r2(train_rmse ** 2, es.train_variance) if train_rmse is not None else None
-            rows.append({
-                "trial": trial, "score": score, "train_score": train_score, "best_rounds": es.best_rounds,
-                "rounds_run": es.rounds_run, "seconds": time.monotonic() - t0,
-                **{k: p[k] for k in NUMERIC_PARAMS + TEXT_PARAMS},
-            })
-    finally:
-        fitting.unpersist()
-        validation.unpersist()
-    return spark.createDataFrame(rows, TRIAL_SCHEMA)
+    rng, started = np.random.default_rng(seed), time.monotonic()
+    rows, bins = split_rows(fitting, validation)
+    spread = {r["held"]: r["v"] for r in rows.groupBy("held").agg(F.var_pop("label").alias("v")).collect()}
+    results, curves, done = [], [], []
+    while len(results) < n_trials and (not results or time.monotonic() - started < timeout):
+        count = min(parallelism if results else 1, n_trials - len(results))
+        values = {len(results) + k: propose(space, done, rng) for k in range(count)}
+        settings = {k: to_boosting_params(v, max_rounds, seed) for k, v in values.items()}
+        began, ceiling = time.monotonic(), _ceiling(curves)
+        trees = fit_rounds(rows, len(bins.features), settings, no_trees(spark), patience, sampled=False, ceiling=ceiling)
+        errors = trees.where("turn > 0").select("member", "turn", "train_rmse", "validation_rmse").toPandas()
+        seconds = time.monotonic() - began
+        for trial, curve in errors.sort_values("turn").groupby("member"):
+            error = curve.validation_rmse.to_numpy()
+            best = int(error.argmin())
+            score, train_score = (float(1 - e**2 / spread[held]) if spread.get(held) else None for e, held in (
+                (error[best], True), (curve.train_rmse.iloc[best], False)))
+            stopped = len(error) < max_rounds and len(error) - 1 - best < patience
+            results.append((int(trial), score, train_score, best + 1, len(error), stopped, seconds,
+                            *(values[trial].get(p.name) for p in SPACE)))
+            done.append((values[trial], -math.inf if score is None else score))
+            if not stopped:
+                curves.append(error)
+    return spark.createDataFrame(results, TRIAL_SCHEMA)
 
 
 def best_trial(trials: DataFrame) -> DataFrame:
@@ -122,36 +118,48 @@ def best_trial(trials: DataFrame) -> DataFrame:
     )
 
 
-def parameter_importance(trials: DataFrame, buckets: int = 4) -> DataFrame:
-    """Share of the variance of trial scores explained by each parameter's levels.
+def _levels(values: np.ndarray) -> np.ndarray:
+    """Values as small numbers in their order, 0 where there is none; many different ones share numbers."""
+    known = np.array([v is not None and v == v for v in values])
+    different, place = np.unique(values[known], return_inverse=True)
+    levels = np.zeros(len(values), np.uint8)
+    levels[known] = 1 + place * min(len(different), 62) // max(len(different), 1)
+    return levels
 
-    Numeric parameters are cut into `buckets` quantile buckets, equal values into
-    the same one; text ones keep their values. The importance is the
-    between-level sum of squares over the total sum of squares of the score.
+
+def parameter_importance(trials: DataFrame, trees: int = 64, points: int = 500, seed: int = 118) -> DataFrame:
+    """Share of the variance of scores that each parameter explains by itself: parameter, importance, rank.
+
+    A forest learns the score from the parameters. A parameter's share is the
+    variance of the forest's mean prediction as that parameter alone changes, over
+    the variance of all predictions. Shares add up to less than 1 where parameters
+    work together. A table of trials is as small as the budget of its search, so
+    this runs on the driver.
     """
-    scored = trials.where(F.col("score").isNotNull())
-    levels = []
-    for p in NUMERIC_PARAMS:
-        below = F.percent_rank().over(Window.partitionBy(F.lit(0)).orderBy(p))
-        levels.append(scored.select("trial", "score", F.lit(p).alias("parameter"),
-                                    F.least(F.floor(below * buckets), F.lit(buckets - 1)).cast("string").alias("level")))
-    for p in TEXT_PARAMS:
-        levels.append(scored.select("trial", "score", F.lit(p).alias("parameter"),
-                                    F.col(p).alias("level")))
-    long = levels[0]
-    for part in levels[1:]:
-        long = long.unionByName(part)
-    per_param = Window.partitionBy("parameter")
-    long = long.withColumn("_mean", F.avg("score").over(per_param))
-    grouped = long.groupBy("parameter", "level").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("score").alias("m"), F.first("_mean").alias("_mean"),
-        F.sum((F.col("score") - F.col("_mean")) ** 2).alias("ss"),
-    )
-    out = grouped.groupBy("parameter").agg(
-        F.sum(F.col("n") * (F.col("m") - F.col("_mean")) ** 2).alias("between"),
-        F.sum("ss").alias("total"),
-        F.count(F.lit(1)).alias("levels"),
-    )
-    imp = F.when(F.col("total") > 0, F.col("between") / F.col("total")).otherwise(F.lit(0.0))
-    rank = F.row_number().over(Window.orderBy(F.col("importance").desc(), F.col("parameter")))
-    return out.select("parameter", imp.alias("importance"), "levels").withColumn("rank", rank.cast("int"))
+    names = [c for c in trials.columns if c not in _RESULTS]
+    table = trials.where(F.col("score").isNotNull()).orderBy("trial").toPandas()
+    score, rng = table.score.to_numpy(float), np.random.default_rng(seed)
+    importance = dict.fromkeys(names, 0.0)
+    if len(table) > 1 and score.std() > 0:
+        x = np.stack([_levels(table[c].to_numpy(object)) for c in names], axis=1)
+        score = (score - score.mean()) / score.std()
+        params = BoostingParams(learning_rate=1.0, max_depth=8, feature_fraction=0.5, min_rows_per_leaf=max(1, len(table) // 30), seed=seed)
+        keys = np.arange(len(table))
+        forest = [grow_tree(x, score, poisson_weights(keys, seed, k), params, k, 1)[0] for k in range(trees)]
+
+        def predict(rows: np.ndarray) -> np.ndarray:
+            return np.mean([t.value[t.leaves_of(rows)] for t in forest], axis=0, dtype=float)
+
+        around = np.stack([rng.choice(x[:, f], points) for f in range(len(names))], axis=1)
+        total = predict(around).var()
+        for f, name in enumerate(names):
+            levels, place = np.unique(around[:, f], return_inverse=True)
+            means = []
+            for level in levels:
+                changed = around.copy()
+                changed[:, f] = level
+                means.append(predict(changed).mean())
+            importance[name] = round(float(np.array(means)[place].var() / total), 9) if total > 0 else 0.0
+    ranked = sorted(importance.items(), key=lambda p: (-p[1], p[0]))
+    return trials.sparkSession.createDataFrame(
+        [(name, share, rank) for rank, (name, share) in enumerate(ranked, 1)], "parameter string, importance double, rank int")

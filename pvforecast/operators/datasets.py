@@ -101,6 +101,15 @@ def feature_matrix(training: DataFrame) -> DataFrame:
     )
 
 
+def cap_labels(features: DataFrame) -> DataFrame:
+    """Feature rows whose label is at most the station's capacity, where that is known.
+
+    No station can produce more. Readings above are meter errors, some thousands of
+    times too large, and squared errors would make a model learn little else.
+    """
+    return features.withColumn("label", F.least("label", "def_power"))
+
+
 def hourly_caps(training: DataFrame, as_of: str = DEFAULT_AS_OF, days: int = CAP_DAYS) -> DataFrame:
     """Recent peak output per station and hour of day over training rows, zeros included."""
     return (

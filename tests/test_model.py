@@ -1,13 +1,17 @@
 """Model laws on the small tables, with few rounds and members to keep the test short."""
 
+from dataclasses import replace
+
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from pvforecast.ml.bagging import fit_bagged
-from pvforecast.ml.boosting import BoostingParams
+from pvforecast.ml import parzen, trees, tuning
+from pvforecast.ml.boosting import PRODUCTION, find_bins, fit_ensemble, into_bins, load_ensemble
 from pvforecast.ml.early_stopping import fit_early_stopping
 from pvforecast.ml.split import train_validation_split
-from pvforecast.ml import tuning
-from pvforecast.operators.datasets import feature_matrix
+from pvforecast.ml.trees import BoostingParams
+from pvforecast.operators.datasets import cap_labels, feature_matrix
 from pvforecast.plans import model
 from pvforecast.plans.common import training
 
@@ -28,21 +32,115 @@ def test_split_share_and_repeatability(spark, small_dir):
 def test_bagged_ensemble_laws_and_holdout(spark, small_dir):
     rows = _rows(spark, small_dir)
     fit, val = rows.where("not is_validation"), rows.where("is_validation")
-    ensemble = fit_bagged(fit, BoostingParams(), members=3, rounds=3, parallelism=3)
-    pred = ensemble.transform(val).cache()
-    assert pred.where("member_min > prediction + 1e-6 OR prediction > member_max + 1e-6").count() == 0
+    params = replace(PRODUCTION, rounds=3)
+    pred = fit_ensemble(cap_labels(fit), params, members=3).predict(val).cache()
+    assert pred.count() == val.count() == pred.where("prediction is not null").count()
+    assert pred.where("member_min > prediction OR prediction > member_max").count() == 0
     mean = fit.agg(F.avg("label")).first()[0]
     err = pred.agg(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)).alias("m"),
                    F.sqrt(F.avg((F.lit(mean) - F.col("label")) ** 2)).alias("b")).first()
     assert err["m"] < err["b"]
-    again = fit_bagged(fit, BoostingParams(), members=3, rounds=3, parallelism=1).transform(val)
+    again = fit_ensemble(cap_labels(fit).repartition(5), params, members=3).predict(val)
     assert again.select("prediction").exceptAll(pred.select("prediction")).count() == 0
 
 
+@pytest.fixture(scope="module")
+def fitted(spark, small_dir, tmp_path_factory):
+    rows = _rows(spark, small_dir)
+    path = str(tmp_path_factory.mktemp("models"))
+    return rows, fit_ensemble(rows, replace(PRODUCTION, rounds=4), members=2).store(f"{path}/whole"), path
+
+
+def _same(one, other):
+    columns = ["gtp", "datetime_msc", "prediction", "member_min", "member_max"]
+    return one.select(columns).exceptAll(other.select(columns)).count() == 0
+
+
+def test_fit_with_sums_from_many_tasks_equals_fit_in_one_task(fitted):
+    rows, model, _ = fitted
+    spread = fit_ensemble(rows.repartition(3), replace(PRODUCTION, rounds=4), members=2, task_rows=10)
+    assert _same(spread.predict(rows), model.predict(rows))
+
+
+@pytest.mark.parametrize("task_rows", [10, 10**6])
+def test_resumed_fit_equals_fit_without_a_stop(spark, fitted, task_rows):
+    rows, model, path = fitted
+    fit_ensemble(rows, replace(PRODUCTION, rounds=1), members=2).store(f"{path}/part-{task_rows}")
+    start = load_ensemble(spark, f"{path}/part-{task_rows}")
+    resumed = fit_ensemble(rows, replace(PRODUCTION, rounds=4), members=2, start=start, task_rows=task_rows)
+    assert resumed.trees.where("turn > 1").count() == 6
+    assert _same(resumed.predict(rows), model.predict(rows))
+    assert _same(model.up_to(1).predict(rows), start.predict(rows))
+
+
+def test_stored_model_predicts_what_it_did_before(spark, fitted):
+    rows, model, path = fitted
+    unstored = replace(fit_ensemble(rows, replace(PRODUCTION, rounds=4), members=2), as_of="2026-03-14 09:00:00")
+    assert _same(unstored.predict(rows), model.predict(rows))
+    unstored.store(f"{path}/again")
+    assert load_ensemble(spark, f"{path}/again").as_of == "2026-03-14 09:00:00"
+    few = rows.limit(7)
+    assert _same(load_ensemble(spark, f"{path}/again").predict(few), model.predict(rows).join(few, ["gtp", "datetime_msc"], "left_semi"))
+
+
+def _slow_tree(bins, residual, weight, params, turn):
+    """Predictions of one tree by trying every cut of every allowed feature in every node."""
+    found, first, level = np.zeros(len(residual)), 0, [np.arange(len(residual))]
+    for depth in range(params.max_depth + 1):
+        following = []
+        for k, rows in enumerate(level):
+            tried = trees.tried_features(params, 0, turn, first + k, 1, bins.shape[1])[0] if depth < params.max_depth else []
+            best, score = None, (weight[rows] @ residual[rows]) ** 2 / (weight[rows].sum() + params.l2) + 1e-6
+            for f in tried:
+                for cut in range(trees.BINS):
+                    sides = [rows[bins[rows, f] <= cut], rows[bins[rows, f] > cut]]
+                    if min(weight[s].sum() for s in sides) >= params.min_rows_per_leaf:
+                        gain = sum((weight[s] @ residual[s]) ** 2 / (weight[s].sum() + params.l2) for s in sides)
+                        if gain > score + 1e-6:
+                            best, score = sides, gain
+            found[rows] = params.learning_rate * (weight[rows] @ residual[rows]) / (weight[rows].sum() + params.l2)
+            following += best or []
+        first, level = first + len(level), following
+    return found
+
+
+def test_trees_equal_a_search_of_all_cuts():
+    rng = np.random.default_rng(3)
+    bins = rng.integers(0, 12, (300, 6)).astype(np.uint8)
+    label = bins[:, 0] * 3.0 + (bins[:, 1] > 5) * bins[:, 2] + rng.normal(size=300)
+    weight = rng.poisson(1, 300).astype(float)
+    params = BoostingParams(learning_rate=0.5, max_depth=4, feature_fraction=0.5, min_rows_per_leaf=9, l2=0.1)
+    fits = trees.boost(bins, label, weight, np.arange(300), params)
+    expected = np.full(300, weight @ label / weight.sum())
+    assert np.allclose(next(fits).tree.value, expected[0])
+    for turn in range(1, 5):
+        expected += _slow_tree(bins, label - expected, weight, params, turn)
+        fit = next(fits)
+        assert fit.train_rmse == pytest.approx(np.sqrt(weight @ (label - expected) ** 2 / weight.sum()), rel=1e-5)
+
+
+def test_absolute_loss_predicts_medians():
+    bins = np.repeat(np.array([[0], [1]], np.uint8), 5, axis=0)
+    label = np.array([1, 2, 3, 4, 1e6, 11, 12, 13, 14, 1e6])
+    params = BoostingParams(loss="absolute", learning_rate=1.0, max_depth=1)
+    fits = trees.boost(bins, label, np.ones(10), np.arange(10), params)
+    total = sum(t.value[t.leaves_of(bins)] for t in (next(fits).tree, next(fits).tree))
+    assert total.tolist() == [3.0] * 5 + [13.0] * 5
+
+
+def test_missing_values_are_split_apart(spark):
+    rows = spark.createDataFrame(
+        [(f"G{k}", k, None if k % 2 else float(k), 100.0 * (k % 2)) for k in range(200)],
+        "gtp string, datetime_msc int, x double, label double").withColumn("y", F.lit(None).cast("double"))
+    bins = find_bins(rows, ("x", "y"))
+    got = {r["bins"][0] > 0: bytes(r["bins"])[1] for r in into_bins(rows, bins, "label").collect()}
+    assert got == {True: 0, False: 0}
+
+
 def test_early_stopping_laws(spark, small_dir):
     rows = _rows(spark, small_dir)
     es = fit_early_stopping(rows.where("not is_validation"), rows.where("is_validation"),
-                            BoostingParams(), patience=5, max_rounds=30)
+                            patience=5, max_rounds=30)
     assert es.rounds_run == 30 or es.rounds_run == es.best_rounds + 5
     assert es.validation_rmse < es.baseline_rmse
 
@@ -61,6 +159,37 @@ def test_search_respects_budgets(spark, small_dir):
     assert all(0.0 <= r["importance"] <= 1.0 + 1e-9 for r in imp)
 
 
+def test_guided_search_beats_random_search():
+    """A made-up objective with a condition: the best value needs the second kind and its own parameter."""
+    space = (parzen.Parameter("a"), parzen.Parameter("b", low=1e-4, high=1, log=True), parzen.Parameter("kind", choices=("x", "y", "z")),
+             parzen.Parameter("c", high=10, when=("kind", "y")), parzen.Parameter("unused"))
+
+    def score(v):
+        return (-4 * (v["a"] - 0.3) ** 2 - (np.log10(v["b"]) + 2) ** 2 / 2 - {"x": 1, "y": 0, "z": 2}[v["kind"]]
+                - 0.05 * (v.get("c", 0) - 7) ** 2)
+
+    def best(guided, seed):
+        rng, trials = np.random.default_rng(seed), []
+        for _ in range(60):
+            values = parzen.propose(space, trials if guided else [], rng)
+            assert ("c" in values) == (values["kind"] == "y")
+            trials.append((values, score(values)))
+        return max(s for _, s in trials)
+
+    assert np.mean([best(True, k) for k in range(15)]) > np.mean([best(False, k) for k in range(15)]) / 2
+
+
+def test_importance_finds_known_shares(spark):
+    rng = np.random.default_rng(0)
+    x, y, z = rng.random((3, 300))
+    rows = [(k, float(3 * x[k] + (y[k] > 0.5)), float(x[k]), "squared" if y[k] > 0.5 else "absolute", float(z[k])) for k in range(300)]
+    trials = spark.createDataFrame(rows, "trial int, score double, learning_rate double, loss string, l2 double")
+    got = {r["parameter"]: r["importance"] for r in tuning.parameter_importance(trials).collect()}
+    assert got["learning_rate"] == pytest.approx(0.75, abs=0.08)
+    assert got["loss"] == pytest.approx(0.25, abs=0.08)
+    assert got["l2"] < 0.02
+
+
 def test_importance_puts_equal_values_into_one_level(spark):
     trials = spark.createDataFrame(
         [(k, float(k % 2), 0.1 + k % 2, 3.0, 0.05, 5.0, 0.5, "squared") for k in range(8)],

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from pvforecast.config import ARCHIVE_COLUMNS, DEFAULT_AS_OF
 from pvforecast.operators.ingest import ingest_exactly_once
 from pvforecast.operators.weather import ingest_rows
+from pvforecast.operators.datasets import scoring_set
+from pvforecast.plans import model
 from pvforecast.plans.meters import build_actuals
-from pvforecast.schemas import POINT_MAINS
+from pvforecast.schemas import POINT_MAINS, WEATHER_VINTAGES
+from pvforecast.sources.runs import RunStore
 from pvforecast.sources.tables import read_table
 from pvforecast.streaming import jobs
 
@@ -60,18 +63,19 @@ def test_streaming_actuals_resume_from_checkpoint(spark, small_dir, scratch):
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
-def test_forecast_append_is_once_per_run(spark, scratch):
-    from pvforecast.plans.model import append_forecasts_once
-
-    rows = spark.createDataFrame(
-        [("GVIE0001", "2024-01-28 00:00:00", "18", "2024-01-27 09:00:00", 1.0)],
-        "gtp string, dt string, id_foreca string, load_time string, value double",
-    ).select("gtp", F.col("dt").cast("timestamp_ntz").alias("dt"), "id_foreca",
-             F.col("load_time").cast("timestamp_ntz").alias("load_time"), "value")
-    path = f"{scratch}/forecasts"
-    assert append_forecasts_once(spark, rows, path, "2024-01-27 09:00:00").rows == 1
-    assert append_forecasts_once(spark, rows, path, "2024-01-27 09:00:00") is None
-    assert spark.read.parquet(path).count() == 1
+def test_runs_become_visible_when_complete(spark, scratch):
+    store = RunStore(spark, f"{scratch}/runs")
+    rows = spark.range(3)
+    assert store.read("numbers", "id bigint").count() == 0
+    stopped, first, second, late = (store.new_folder() for _ in range(4))
+    for folder in (stopped, first, second, late):
+        rows.write.parquet(f"{folder}/numbers")
+    assert store.read("numbers", "id bigint").count() == 0
+    assert store.read("numbers", "id bigint", stopped).count() == 3
+    for day, folder in (("2024-01-27", first), ("2024-01-28", second), ("2024-01-27", late)):
+        store.finish(day, folder)
+    assert store.finished() == {"2024-01-27": first, "2024-01-28": second}
+    assert store.read("numbers", "id bigint").count() == 6
 
 
 def test_compaction_is_idempotent_and_keeps_previous_version(spark, odd_dir, scratch):
@@ -87,16 +91,37 @@ def test_compaction_is_idempotent_and_keeps_previous_version(spark, odd_dir, scr
     assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
 
 
-def test_daily_run_twice_appends_nothing_new(spark, small_dir, scratch):
-    from pvforecast.plans.model import daily_forecast_run
-
-    run_dir = f"{scratch}/daily"
-    first = daily_forecast_run(spark, small_dir, run_dir=run_dir, members=2, rounds=2).count()
-    archive_rows = spark.read.parquet(f"{run_dir}/weather_vintages").count()
-    again = daily_forecast_run(spark, small_dir, run_dir=run_dir, members=2, rounds=2)
-    assert again.count() == first == again.select("gtp", "dt").distinct().count()
-    assert spark.read.parquet(f"{run_dir}/weather_vintages").count() == archive_rows
-    assert spark.read.parquet(f"{run_dir}/generation_forecast").count() == first
+def test_daily_runs_build_on_each_other_and_survive_stops(spark, small_dir, scratch, monkeypatch):
+    def run():
+        return model.consecutive_daily_runs(spark, small_dir, run_dir=f"{scratch}/daily", members=2, rounds=2)
+
+    # stop each day's run once in every place where it has written some of its tables
+    for step in ("append_table", "fit_model", "postprocess_forecast", "append_table", "fit_model"):
+        def stop(*_, **__):
+            raise KeyboardInterrupt
+
+        with monkeypatch.context() as patch:
+            patch.setattr(model, step, stop)
+            try:
+                run()
+            except KeyboardInterrupt:
+                pass
+    got = run().cache()
+    store = RunStore(spark, f"{scratch}/daily")
+    assert len(store.finished()) == 2
+    ingested = store.read("weather_vintages", WEATHER_VINTAGES)
+    expected = ingest_rows(read_table(spark, small_dir, "weather_payloads"), DEFAULT_AS_OF)
+    assert ingested.exceptAll(expected).count() == 0 and expected.exceptAll(ingested).count() == 0
+    assert got.count() == got.select("load_time", "gtp", "dt").distinct().count()
+    weather = read_table(spark, small_dir, "weather_vintages").unionByName(ingested)
+    for day in (DEFAULT_AS_OF, "2026-03-16 09:00:00"):
+        rows = got.where(F.col("load_time") == F.lit(day).cast("timestamp_ntz"))
+        wanted = scoring_set(read_table(spark, small_dir, "stations"), weather, day).select("gtp", "datetime_msc", "loadtime")
+        assert rows.select("gtp", "dt", "weather_loadtime").exceptAll(wanted).count() == 0
+        assert rows.count() == wanted.count() > 0
+    second = got.where("load_time = timestamp_ntz'2026-03-16 09:00:00'")
+    assert second.where("weather_loadtime > timestamp_ntz'2026-03-15 00:00:00'").count() > 0
+    assert run().exceptAll(got).count() == 0
 
 
 def test_streaming_ingest_resumes_without_repeating_payloads(spark, odd_dir, scratch):
