@@ -16,9 +16,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from pvforecast.plans import archive, datasets, forecasts, meters, model, reports, streams, weather
+from pvforecast.plans import archive, datasets, fetch, forecasts, meters, model, reports, streams, weather
 
-MODULES = (meters, weather, archive, datasets, reports, forecasts, streams, model)
+MODULES = (meters, weather, fetch, archive, datasets, reports, forecasts, streams, model)
 
 
 def find_job(name: str):

@@ -4,7 +4,10 @@ Requests are spread over `concurrency` Spark tasks with `mapInPandas`; each
 task requests its stations one by one with bounded retries and returns one
 row per attempt (status, body or error). Responses are meant to be written to
 a payload table before parsing, so that a re-evaluated plan never spends the
-request quota twice. This is the only operator that runs Python on executors.
+request quota twice.
+
+Recorded responses can take the place of the service, to replay a day or to
+work without a network. Each station then meets its own recordings in a task.
 """
 
 from __future__ import annotations
@@ -17,11 +20,13 @@ from collections.abc import Callable, Iterator
 from datetime import datetime, timedelta, timezone
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pvforecast.config import MARKET_UTC_OFFSET_HOURS, WEATHER_ELEMENTS
+from pvforecast.schemas import WEATHER_PAYLOADS
 
 # A transport takes (gtp, url) and returns (status, body, error).
 Transport = Callable[[str, str], tuple[int, str | None, str | None]]
@@ -38,17 +43,14 @@ ATTEMPT_SCHEMA = T.StructType([
 RETRYABLE = frozenset({429, 500, 502, 503, 504})
 
 
-def request_url(base: str, lat: str, lng: str, date_beg: str, date_end: str, api_key: str,
-                elements=WEATHER_ELEMENTS) -> str:
-    """The timeline request for one station: metric units, hourly, named elements only.
+def request_text(lat: str, lng: str, date_beg: str, date_end: str, elements=WEATHER_ELEMENTS) -> str:
+    """What is asked for one station: metric units, hourly, named elements only. It holds no access key."""
+    return f"{lat},{lng}/{date_beg}/{date_end}?unitGroup=metric&include=fcst%2Chours&elements={','.join(elements)}"
 
-    `base` is the service's timeline endpoint, from configuration.
-    """
-    query = urllib.parse.urlencode({
-        "unitGroup": "metric", "include": "fcst,hours", "key": api_key, "contentType": "json",
-        "elements": ",".join(elements),
-    })
-    return f"{base}/{lat},{lng}/{date_beg}/{date_end}?{query}"
+
+def request_url(base: str, request: str, api_key: str) -> str:
+    """The address of a request at the service's timeline endpoint `base`, from configuration."""
+    return f"{base}/{request}&" + urllib.parse.urlencode({"key": api_key, "contentType": "json"})
 
 
 class HttpTransport:
@@ -74,26 +76,54 @@ def market_now() -> datetime:
     return now.replace(microsecond=0, tzinfo=None)
 
 
+def request_station(gtp: str, url: str, transport: Transport, api_key: str = "", max_attempts: int | None = None,
+                    backoff: float = 0.0) -> Iterator[tuple]:
+    """(gtp, attempt, time, status, body, error) of each request until one is answered for good."""
+    attempt = 0
+    while attempt != max_attempts:
+        attempt += 1
+        status, body, error = transport(gtp, url)
+        if api_key and error:
+            error = error.replace(api_key, "***")
+        yield gtp, attempt, market_now(), status, body, error
+        if status == 200 or status not in RETRYABLE and not 500 <= status < 600 and status != 0:
+            return
+        if attempt != max_attempts and backoff:
+            time.sleep(backoff * attempt)
+
+
 def _fetch_partition(transport: Transport, base: str, date_beg: str, date_end: str, api_key: str,
                      max_attempts: int, backoff: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for gtp, lat, lng in zip(batch["gtp"], batch["lat"], batch["lng"]):
-                out = []
-                url = request_url(base, lat, lng, date_beg, date_end, api_key)
-                for attempt in range(1, max_attempts + 1):
-                    status, body, error = transport(gtp, url)
-                    if api_key and error:
-                        error = error.replace(api_key, "***")
-                    out.append((gtp, attempt, market_now(), status, body, error))
-                    if status == 200 or status not in RETRYABLE and status != 0:
-                        break
-                    if attempt < max_attempts and backoff:
-                        time.sleep(backoff * attempt)
-                yield pd.DataFrame(out, columns=ATTEMPT_SCHEMA.names)
+                url = request_url(base, request_text(lat, lng, date_beg, date_end), api_key)
+                yield pd.DataFrame(request_station(gtp, url, transport, api_key, max_attempts, backoff), columns=ATTEMPT_SCHEMA.names)
     return run
 
 
+def replay_weather(stations: DataFrame, recorded: DataFrame, date_beg: str, date_end: str) -> DataFrame:
+    """One row per request attempt, answered by the station's `recorded` payloads in the order they were fetched.
+
+    A transient failure is requested again while recordings remain. A station
+    without recordings, or without both coordinates, has no row. Bodies travel
+    between executors only.
+    """
+    def answer(key: tuple, asked: pa.Table, answers: pa.Table) -> pa.Table:
+        order = answers.sort_by([("fetched_at", "ascending"), ("payload_id", "ascending")])
+        used = 0
+        if len(asked) and len(order):
+            left = iter(order.select(["status", "body", "error"]).to_pylist())
+            place = asked.to_pylist()[0]
+            url = request_text(place["lat"], place["lng"], date_beg, date_end)
+            used = sum(1 for _ in request_station(place["gtp"], url, lambda *_: tuple(next(left).values()), max_attempts=len(order)))
+        return order.slice(0, used)
+
+    known = stations.where("lat is not null and lng is not null").select("gtp", "lat", "lng")
+    payloads = recorded.select(WEATHER_PAYLOADS.names)
+    return known.groupBy("gtp").cogroup(payloads.groupBy("gtp")).applyInArrow(answer, WEATHER_PAYLOADS)
+
+
 def fetch_weather(
     stations: DataFrame,
     date_beg: str,
@@ -116,15 +146,3 @@ def fetch_weather(
     return attempts.withColumn(
         "payload_id", F.xxhash64("gtp", "fetched_at", "attempt")
     ).select("payload_id", "gtp", "fetched_at", "status", "body", "error")
-
-
-def fetch_and_store(stations: DataFrame, date_beg: str, date_end: str, base_url: str, path: str, **kw):
-    """Fetch every station once and append the attempts to the payload table at `path`.
-
-    The responses are stored before anything parses them, so a re-evaluated
-    plan reads the table instead of calling the service again. Returns the
-    load report (attempt rows and stations).
-    """
-    from pvforecast.sources.sinks import append_table
-
-    return append_table(fetch_weather(stations, date_beg, date_end, base_url, **kw), path)
