@@ -18,28 +18,42 @@ from pvforecast.llm.toxicity import drop_toxic, fit_toxicity
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model does not reject."""
+    """Documents that the toxicity model does not reject.
+
+    Null and empty texts stay, and so does every one of repeated rows.
+    """
     return drop_toxic(docs, fit_toxicity(docs, read_corpus(spark, sf_dir, "labels")))
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the lines that others hold too."""
+    """All documents, without the lines that others hold too. A null text becomes an empty one."""
     return drop_shared_lines(docs).withColumn("n_chars", F.char_length("text").cast("bigint")).select(docs.columns)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, and all others."""
-    return docs.join(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """One document of each near-duplicate group, and all others.
+
+    Of repeated rows with one doc_id, one stays. Documents without words or
+    without doc_id are nobody's duplicates.
+    """
+    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    repeated = keep(docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    single = docs.join(repeated.union(copies), "doc_id", "left_anti")
+    first = docs.join(repeated, "doc_id", "left_semi").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return single.select(docs.columns).union(first.select(docs.columns))
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
+    """Documents that hold no benchmark item. Null and empty texts hold none."""
     leaks = find_benchmark_items(docs, read_corpus(spark, sf_dir, "benchmark")).select("doc_id").distinct()
     return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The reading list of the training run: documents with copy number and position."""
+    """The reading list of the training run: documents with copy number and position.
+
+    Every document comes at least once. Null and empty sources are one source.
+    """
     return mix_sources(docs)
 
 

@@ -25,8 +25,11 @@ _JOBS = 4
 
 
 def count_tokens(text: Column) -> Column:
-    """Words of a text as its token count, at least 1 so that every document has a place in the mixture."""
-    return F.greatest(F.coalesce(F.regexp_count(text, F.lit(r"\S+")), F.lit(0)), F.lit(1)).cast("bigint")
+    """About how many tokens a text has: a quarter of its bytes, so that scripts without spaces get their share too.
+
+    It is at least 1, so that every document has a place in the mixture.
+    """
+    return F.greatest(F.ceil(F.coalesce(F.octet_length(text), F.lit(0)) / 4), F.lit(1)).cast("bigint")
 
 
 def mixture_measures(shares: DataFrame, exponents: list[float]) -> list[tuple[float, float]]:

@@ -180,6 +180,26 @@ def test_mixture_keeps_all_and_meets_weights(spark, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_mixture_meets_an_entropy_and_spreads_passes(spark):
+    sizes = {"a": 4000, "b": 1000, "c": 200}
+    rows = [(k, "word " * 4, source) for source, n in sizes.items() for k in range(n)]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
+    mixed = mixing.mix_sources(documents, target_entropy=0.9, max_repeats=20.0).toPandas()
+    share = mixed.groupby("source").size() / len(mixed)
+    assert -(share * np.log(share)).sum() == pytest.approx(0.9, abs=0.01)
+    assert mixed.position.between(0, 1).all()
+    assert not mixed.duplicated(["source", "doc_id", "copy"]).any()
+    for _, part in mixed.groupby("source"):
+        assert (np.histogram(part.position, 4, (0, 1))[0] / len(part) == pytest.approx(0.25, abs=0.06))
+
+
+def test_scripts_without_spaces_are_not_repeated_more(spark):
+    rows = [(k, "这是一个没有空格的句子" * 20, "zh") for k in range(200)] + [(200 + k, "a sentence with some spaces here " * 20, "en") for k in range(200)]
+    mixed = mixing.mix_sources(spark.createDataFrame(rows, "doc_id bigint, text string, source string"), max_repeats=2.0)
+    copies = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert max(copies.values()) / min(copies.values()) < 1.1
+
+
 def test_token_counts_across_blocks(spark):
     rng = np.random.default_rng(2)
     rows, expected = [], []
@@ -242,3 +262,25 @@ def test_pipeline_stages_keep_the_columns(spark, small_dir, nothing):
             rows = stage(spark, rows, small_dir)
             assert rows.columns == nothing.columns
     assert {"copy", "position"} <= set(corpus_pipeline.STAGES[-1][1](spark, nothing, small_dir).columns)
+
+
+def test_pipeline_drops_what_must_not_be_learnt(spark, small_dir, tmp_path):
+    """Made-up documents beside real ones: copies, repeated rows, a benchmark passage, nulls and a toxic text."""
+    real = spark.read.parquet(f"{small_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{small_dir}/labels.parquet")
+    item = spark.read.parquet(f"{small_dir}/benchmark.parquet").first()["text"]
+    rng = np.random.default_rng(9)
+
+    def prose():
+        return " ".join(f"w{k}" for k in rng.integers(0, 5000, 90))
+
+    text, clean = prose(), prose()
+    toxic = real.join(labels.where("toxic = 1"), "doc_id").orderBy("doc_id").first()["text"]
+    rows = [(10**6, text), (10**6 + 1, text + " more"), (10**6 + 2, clean), (10**6 + 2, clean), (10**6 + 3, f"{prose()} {item} {prose()}"),
+            (10**6 + 4, None), (10**6 + 5, ""), (10**6 + 6, toxic)]
+    made = spark.createDataFrame([(k, t, "en", "made-up", len(t or "")) for k, t in rows], SCHEMA)
+    real.select(made.columns).union(made).write.parquet(f"{tmp_path}/documents.parquet")
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    spark.read.parquet(f"{small_dir}/benchmark.parquet").write.parquet(f"{tmp_path}/benchmark.parquet")
+    stays = corpus_pipeline.run(spark, str(tmp_path)).where("doc_id >= 1000000 and copy = 1")
+    assert sorted(r["doc_id"] - 10**6 for r in stays.collect()) == [0, 2, 4, 5]
