@@ -33,7 +33,7 @@ def fit_boosted_trees(x: np.ndarray, y: np.ndarray, trees: int = 40, depth: int
                       smoothing: float = 1.0) -> BoostedTrees:
     """Fit on labels 0 and 1 by second-order boosting of the logistic loss."""
     cuts = np.quantile(x, np.linspace(0, 1, BINS + 1)[1:-1], axis=0)
-    binned = np.stack([np.searchsorted(cuts[:, f], x[:, f]) for f in range(x.shape[1])], axis=1)
+    binned = np.stack([np.searchsorted(cuts[:, f], x[:, f]) for f in range(x.shape[1])])
     inner = 2**depth - 1
     features, limits = np.zeros((trees, inner), np.int64), np.full((trees, inner), np.inf)
     leaves = np.zeros((trees, inner + 1))
@@ -44,16 +44,23 @@ def fit_boosted_trees(x: np.ndarray, y: np.ndarray, trees: int = 40, depth: int
         p = 1 / (1 + np.exp(-score))
         gradient, curvature = y - p, p * (1 - p)
         at = np.zeros(len(y), np.int64)
-        for node in range(inner):
-            mine = np.flatnonzero(at == node)
-            best = (1e-6, 0, BINS)
-            for f in range(x.shape[1]) if len(mine) else ():
-                g, h = (np.cumsum(np.bincount(binned[mine, f], v[mine], BINS)) for v in (gradient, curvature))
-                gain = (g**2 / (h + smoothing) + (g[-1] - g)**2 / (h[-1] - h + smoothing) - g[-1]**2 / (h[-1] + smoothing))[:-1]
-                best = max(best, (float(gain.max()), f, int(gain.argmax())))
-            _, features[t, node], cut = best
-            limits[t, node] = cuts[cut, best[1]] if cut < BINS - 1 else np.inf
-            at[mine] = 2 * node + 1 + (binned[mine, best[1]] > cut)
+        for level in range(depth):
+            first, nodes = 2**level - 1, 2**level
+            place = (at - first) * BINS
+            best = np.full((3, nodes), [[1e-6], [0], [BINS]])
+            for f in range(x.shape[1]):
+                g, h = (np.bincount(place + binned[f], v, nodes * BINS).reshape(nodes, BINS).cumsum(axis=1) for v in (gradient, curvature))
+                all_g, all_h = g[:, -1:], h[:, -1:]
+                gain = (g**2 / (h + smoothing) + (all_g - g)**2 / (all_h - h + smoothing) - all_g**2 / (all_h + smoothing))[:, :-1]
+                cut = gain.argmax(axis=1)
+                most = gain[np.arange(nodes), cut]
+                best = np.where(most > best[0], [most, np.full(nodes, f), cut], best)
+            chosen, cut = best[1].astype(np.int64), best[2].astype(np.int64)
+            split = cut < BINS
+            features[t, first:first + nodes] = chosen
+            limits[t, first:first + nodes] = np.where(split, cuts[np.minimum(cut, BINS - 2), chosen], np.inf)
+            node = at - first
+            at = 2 * at + 1 + (binned[chosen[node], np.arange(len(y))] > cut[node])
         g, h = (np.bincount(at - inner, v, inner + 1) for v in (gradient, curvature))
         leaves[t] = rate * g / (h + smoothing)
         score += leaves[t][at - inner]

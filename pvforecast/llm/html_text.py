@@ -27,12 +27,13 @@ from pvforecast.llm.common import read_corpus
 
 SAMPLE_PAGES = 200
 SAMPLE_PAGE_BYTES = 65_536
+PRACTICE_LAYOUTS = 4
 
 # Elements without readable text of their own.
-SILENT = frozenset("head script style noscript template svg math select option button textarea iframe object canvas".split())
+SILENT = frozenset("head script style noscript template svg select option button textarea iframe object canvas".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strike "
-                   "strong sub sup time tt u var wbr".split())
+                   "strong sub sup time tt u var wbr math mfrac mi mn mo mrow msqrt msub msup".split())
 CLOSED_BY_SIBLING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                      "td": {"td", "th"}, "th": {"td", "th"}}
 ASIDE_TAGS = frozenset("nav header footer aside form dialog menu".split())
@@ -116,8 +117,9 @@ def node_features(page: Page) -> np.ndarray:
         if parent >= 0:
             depth[k], place[k] = depth[parent] + 1, children[parent]
             children[parent] += 1
-            above_aside[k] = above_aside[parent] or own[parent, 0] or own[parent, 2]
-            above_article[k] = above_article[parent] or own[parent, 1] or own[parent, 3]
+            # Only tags count for all that lies below. A class can name anything: a page "has-sidebar", an article on sharing.
+            above_aside[k] = above_aside[parent] or own[parent, 0] and tag not in ARTICLE_TAGS
+            above_article[k] = above_article[parent] or own[parent, 1]
         if tag == "a":
             linked[k] = chars[k]
     elements += 1
@@ -143,35 +145,54 @@ def decode(page: Page, scores: np.ndarray) -> str:
         below[parents[k]] += max(worth, 0.0)
         size[parents[k]] += size[k]
     for k in range(1, n):
-        stays[k] &= stays[parents[k]] or page.tags[parents[k]] in ("#page", "html", "body")
+        around = page.tags[parents[k]]
+        if around in ("#page", "html", "body"):
+            continue
+        # Markup within a text goes with that text.
+        stays[k] = stays[parents[k]] and (stays[k] or page.tags[k] in INLINE)
     return " ".join("".join(text if stays[node] else " " for node, text in page.pieces).split())
 
 
 def practice_pages(html: str, number: int) -> Iterator[str]:
-    """Rearrange a page with an <article> into common layouts; what is not article is marked by data-out."""
-    found = re.search(r"<article>(.*?)(</article>|$)", html, re.S)
+    """Rearrange a page with an <article> or <main> into common layouts; what is not article is marked by data-out.
+
+    Class names are no key to the answer: half of what surrounds the article has
+    neutral ones, and the article or the whole page may have misleading ones.
+    """
+    found = re.search(r"<(article|main)\b[^>]*>(.*?)(</\1>|$)", html, re.S)
     if not found:
         return
-    article = found[1]
+    article = found[2]
     words = re.sub(r"<[^>]*>", " ", article).split() or ["text"]
-
-    def some(k: int) -> str:
-        start = (number * 7 + k * 13) % len(words)
-        return " ".join(words[start:start + 4 + (number * 5 + k * 11) % 40])
-
-    links = "<ul>" + "".join(f'<li><a href="/{k}">{words[k % len(words)]}</a></li>' for k in range(6)) + "</ul>"
-    around = [f"<nav>{links}</nav>", f"<header><h2>{some(1)}</h2></header>", f'<div class="menu">{links}</div>',
-              f'<div class="cookie-notice"><p>{some(2)}</p></div>', f'<div class="ad">{some(3)}</div>',
-              f'<aside><h3>{some(4)}</h3><p>{some(5)}</p></aside>', f'<div id="sidebar"><p>{some(6)}</p>{links}</div>',
-              f"<form><label>{some(7)}</label><p>{some(8)}</p></form>",
-              f'<section class="comments"><h3>{some(9)}</h3><p>{some(10)}</p><p>{some(11)}</p></section>',
-              f'<div class="related">{links}</div>', f"<footer><p>{some(12)}</p></footer>"]
-    around = [re.sub(r"^<(\w+)", r"<\1 data-out", a) for a in around]
-    pick = np.random.default_rng(number).permutation(len(around))
-    before, inside, after = "".join(around[k] for k in pick[:3]), around[pick[3]], "".join(around[k] for k in pick[4:7])
-    for opening, closing in (("<article>", "</article>"), ('<div class="post-content">', "</div>"), ("<main><div>", "</div></main>"),
-                             ("<div>", "</div>")):
-        yield f"<html><body>{before}{opening}{article}{inside}{closing}{after}</body></html>"
+    for layout in range(PRACTICE_LAYOUTS):
+        rng = np.random.default_rng([number, layout])
+
+        def some(least: int, most: int, rng: np.random.Generator = rng) -> str:
+            start, size = rng.integers(0, len(words)), rng.integers(least, most)
+            return " ".join((words[start:] + words)[:size])
+
+        def named(*telling: str, rng: np.random.Generator = rng) -> str:
+            neutral = ["", f' class="c{rng.integers(99)}"', ' class="row inner"', f' id="block-{rng.integers(9)}"', ' class="wrap"']
+            return str(rng.choice([f' class="{t}"' for t in telling])) if telling and rng.random() < 0.5 else str(rng.choice(neutral))
+
+        def links(rng: np.random.Generator = rng) -> str:
+            return "<ul>" + "".join(f'<li><a href="/{k}">{some(1, 6)}</a></li>' for k in range(rng.integers(3, 12))) + "</ul>"
+
+        around = [f"<nav>{links()}</nav>", f"<header><h2>{some(2, 9)}</h2></header>", f"<div{named('menu', 'navbar')}>{links()}</div>",
+                  f"<div{named('cookie-notice', 'consent')}><p>{some(5, 40)}</p></div>", f"<div{named('ad', 'sponsored')}>{some(3, 25)}</div>",
+                  f"<aside><h3>{some(2, 6)}</h3><p>{some(5, 40)}</p></aside>", f"<div{named('sidebar')}><p>{some(4, 20)}</p>{links()}</div>",
+                  f"<form><label>{some(1, 5)}</label><p>{some(5, 20)}</p></form>",
+                  f'<section class="comments"><h3>{some(1, 4)}</h3>' + "".join(f"<p>{some(4, 40)}</p>" for _ in range(rng.integers(1, 6))) + "</section>",
+                  f"<div{named('related', 'recommended')}>{links()}</div>", f"<footer><p>{some(3, 30)}</p></footer>"]
+        around = [re.sub(r"^<(\w+)", r"<\1 data-out", a) for a in rng.permutation(around)]
+        misleading = [f"{w}-{some(1, 2).lower()}-post" for w in rng.choice(sorted(ASIDE_WORDS), 2)]
+        opening, closing = [("<article{}>", "</article>"), ("<div{}>", "</div>"), ("<main{}><div>", "</div></main>"), ("<div><div{}>", "</div></div>")][layout % 4]
+        title = f"<header><h1>{some(3, 12)}</h1></header>" if rng.random() < 0.5 else ""
+        text = article if rng.random() < 0.85 else f"<h1>{some(1, 5)}</h1><p><b>{some(1, 5)}<br>"  # some articles are very short
+        body = named("has-sidebar single-post", "home with-comments", "no-ads")
+        cut = rng.integers(1, 5)
+        yield (f"<html><body{body}>{''.join(around[:cut])}{opening.format(named('post-content', 'entry', *misleading))}{title}{text}"
+               f"{around[8] if rng.random() < 0.5 else ''}{closing}{''.join(around[cut:7])}</body></html>")
 
 
 class _MarkedPage(Page):
@@ -189,14 +210,15 @@ class _MarkedPage(Page):
 
 def fit_extractor(pages: DataFrame, sample_pages: int = SAMPLE_PAGES,
                   sample_page_bytes: int = SAMPLE_PAGE_BYTES) -> BoostedTrees | None:
-    """Fit on at most `sample_pages` pages with an <article>, each of at most `sample_page_bytes`."""
-    sample = pages.where(F.col("html").contains("<article>") & (F.octet_length("html") <= sample_page_bytes)).select(
+    """Fit on at most `sample_pages` pages with an <article> or <main>, each of at most `sample_page_bytes`."""
+    sample = pages.where(F.col("html").rlike(r"<(article|main)[\s>]") & (F.octet_length("html") <= sample_page_bytes)).select(
         "html").orderBy(F.xxhash64("html"), "html").limit(sample_pages).toArrow()["html"].to_pylist()
-    marked = [_MarkedPage(p) for number, html in enumerate(sample) for p in practice_pages(html, number)]
-    if not marked:
-        return None
-    return fit_boosted_trees(np.concatenate([node_features(p) for p in marked]),
-                             1.0 - np.concatenate([np.array(p.out, float) for p in marked]))
+    features, kept = [], []
+    for number, html in enumerate(sample):
+        for page in map(_MarkedPage, practice_pages(html, number)):
+            features.append(node_features(page))
+            kept.append(1.0 - np.array(page.out, float))
+    return fit_boosted_trees(np.concatenate(features), np.concatenate(kept), trees=80, depth=5) if features else None
 
 
 def extract_text(pages: DataFrame, model: BoostedTrees | None) -> DataFrame:

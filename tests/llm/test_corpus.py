@@ -246,6 +246,29 @@ def test_models_on_held_out_documents(spark, small_dir, documents, nothing):
         assert language.identify_languages(rows, None).where("lang_pred != 'und'").count() == 0
 
 
+def test_page_layouts_without_telling_names(spark, small_dir):
+    """Layouts made up for the test: class names mislead or tell nothing, so a rule on names fails."""
+    pages = spark.read.parquet(f"{small_dir}/pages.parquet")
+    model = html_text.fit_extractor(pages)
+    article = re.search("<article>(.*)</article>", pages.orderBy("page_id").first()["html"], re.S)[1]
+    text = html_text.decode(page := html_text.Page(f"<div>{article}</div>"), np.ones(len(page.tags)))
+    links = "<ul>" + "".join(f"<li><a href='/{k}'>Page {k}</a></li>" for k in range(6)) + "</ul>"
+    layouts = {
+        f"<body class='has-sidebar single-post'><nav>{links}</nav><article>{article}</article></body>": text,
+        f"<body><div class='share-economy-post'>{article}</div><footer><p>Some words</p></footer></body>": text,
+        f"<body><main class='c'>{article}</main><div class='q7'>{links}</div></body>": text,
+        f"<body><article><header><h1>A title</h1></header>{article}</article></body>": f"A title {text}",
+        f"<body><article>{article}<p>Let <math><mi>x</mi></math> be.</p></article></body>": f"{text} Let x be.",
+        f"<body>{'<div>' * 3000}{article}": text,
+    }
+    rows = spark.createDataFrame([(k, "u", html) for k, html in enumerate(layouts)], "page_id bigint, url string, html string")
+    got = {r["page_id"]: r["text"] for r in html_text.extract_text(rows, model).collect()}
+    assert [got[k] == expected for k, expected in enumerate(layouts.values())] == [True] * 6
+    by_name = {r["page_id"]: r["text"] for r in html_text.extract_text(rows, None).collect()}
+    assert sum(by_name[k] == expected for k, expected in enumerate(layouts.values())) < 6
+    assert html_text.extract_text(rows.limit(0), model).count() == 0
+
+
 def test_page_text(spark, small_dir):
     html = ("<body><nav><a>Home</a></nav><div class='sidebar'>Side text here.</div><article><h1>Title</h1>"
             "<p>First &amp; best, of all the sentences.<p>x<b>y</b><br>z\n z<script>var a = '</p>'</script>"
