@@ -21,6 +21,7 @@ from pvforecast.llm.common import keep
 
 CHUNK_BLOCKS = 1024
 RANGE_BYTES = 4 << 20
+MAX_TASKS = 10_000
 
 
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
@@ -51,7 +52,9 @@ def read_token_files(spark: SparkSession, folder: str, token_type: str = "<u2",
                     [pa.array([row["file"]]), pa.array([row["block"]], pa.int64()), pa.array([tokens], pa.binary())],
                     ["file", "block", "tokens"])
 
-    return ranges.repartition("file", "block").mapInArrow(read, "file string, block bigint, tokens binary")
+    # A stated number keeps Spark from merging the ranges, which are short rows but long reads.
+    tasks = max(1, min(ranges.count(), MAX_TASKS))
+    return ranges.repartition(tasks, "file", "block").mapInArrow(read, "file string, block bigint, tokens binary")
 
 
 def scan_separators(blocks: DataFrame, separator: int, token_type: str = "<u2") -> DataFrame:

@@ -248,7 +248,7 @@ def test_models_on_held_out_documents(spark, small_dir, documents, nothing):
 
 def test_page_layouts_without_telling_names(spark, small_dir):
     """Layouts made up for the test: class names mislead or tell nothing, so a rule on names fails."""
-    pages = spark.read.parquet(f"{small_dir}/pages.parquet")
+    pages = spark.read.parquet(f"{small_dir.replace('sf0.001', 'sf0.01')}/pages.parquet")
     model = html_text.fit_extractor(pages)
     article = re.search("<article>(.*)</article>", pages.orderBy("page_id").first()["html"], re.S)[1]
     text = html_text.decode(page := html_text.Page(f"<div>{article}</div>"), np.ones(len(page.tags)))
