@@ -77,17 +77,18 @@ def append_table(df: DataFrame, path: str, partition_by: tuple[str, ...] = (), k
 
 VERSION = "version"
 COMPLETE = "complete"
-COMPLETE_SCHEMA = "name string"
+COMPLETE_SCHEMA = "name string, batch string"
 
 
-def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
+def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = (), batch: str | None = None) -> str:
     """Write `df` as a new version of the table at `root` and return the version's folder.
 
     Nothing is deleted: a version is a new folder `root/version=<time>-<id>`,
     and readers take the newest complete one (`read_latest`). Old versions stay
     until an operator removes them, so a replacement computed from the current
     version never destroys its own input, and a stopped write leaves the
-    current version in place.
+    current version in place. `batch` names what the version merged into the one
+    before (see `has_batch`); it is recorded in the same step that makes the version count.
     """
     name = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
     path = f"{root.rstrip('/')}/{VERSION}={name}"
@@ -95,7 +96,7 @@ def write_version(df: DataFrame, root: str, partition_by: tuple[str, ...] = ())
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    complete = df.sparkSession.createDataFrame([(name,)], COMPLETE_SCHEMA)
+    complete = df.sparkSession.createDataFrame([(name, batch)], COMPLETE_SCHEMA)
     complete.coalesce(1).write.mode("append").parquet(f"{root.rstrip('/')}/{COMPLETE}")
     return path
 
@@ -111,6 +112,11 @@ def latest_version(spark: SparkSession, root: str) -> str | None:
     return f"{root}/{VERSION}={name}" if name else None
 
 
+def has_batch(spark: SparkSession, root: str, batch: str) -> bool:
+    """True when a complete version of the table at `root` has merged the batch of this name."""
+    return not read_parquet_if_exists(spark, f"{root.rstrip('/')}/{COMPLETE}", COMPLETE_SCHEMA).where(F.col("batch") == batch).isEmpty()
+
+
 def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
     """The newest version of the table at `root` (None when it has none)."""
     path = latest_version(spark, root)
@@ -120,6 +126,6 @@ def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame | None
     return reader.parquet(path)
 
 
-def replace_table(df: DataFrame, root: str, partition_by: tuple[str, ...] = ()) -> str:
+def replace_table(df: DataFrame, root: str, partition_by: tuple[str, ...] = (), batch: str | None = None) -> str:
     """Replace the table at `root` with `df` by writing a new version; returns its folder."""
-    return write_version(df, root, partition_by)
+    return write_version(df, root, partition_by, batch)
