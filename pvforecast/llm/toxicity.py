@@ -48,12 +48,12 @@ def ngram_features(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield text[:-gap][same], (pair[same] >> shift).astype(np.int64)
 
 
-def fit_ftrl(rows: Iterable[tuple[np.ndarray, int]], epochs: int = 5, alpha: float = 10.0, beta: float = 1.0,
-             l1: float = 12.0, l2: float = 0.0) -> SparseModel:
+def fit_ftrl(rows: Iterable[tuple[np.ndarray, int]], epochs: int = 10, alpha: float = 1.0, beta: float = 1.0,
+             l1: float = 20.0, l2: float = 0.0) -> SparseModel:
     """Fit on (distinct feature numbers, label) rows, in the order given.
 
-    The default settings had the best F1 score at `THRESHOLD` in a four-fold
-    cross-validation among the rows for learning.
+    The default settings had the lowest log loss in a four-fold cross-validation
+    among the rows for learning.
     """
     rows = list(rows)
     z, n = np.zeros((1 << FEATURE_BITS) + 1), np.zeros((1 << FEATURE_BITS) + 1)
