@@ -25,6 +25,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
+# Copies of one text that are compared in the same task. Larger groups are divided, and the kept text goes to each part.
+COPIES_TOGETHER = 100
+
 _KEPT_SCHEMA = "digest string, copies bigint, keep_id bigint, file string, row bigint"
 
 
@@ -82,13 +85,15 @@ def resolve_copies(documents: DataFrame, kept: DataFrame, digest=full_digest) ->
     """
     found = keep(with_digest(documents, digest).join(kept.withColumnsRenamed({"file": "kept_file", "row": "kept_row"}),
                                                      "digest"), "digests")
-    hits = found.where("copies > 1")
+    hits = found.where("copies > 1").withColumn("parts", F.ceil(F.col("copies") / COPIES_TOGETHER))
     text = documents.select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row"),
                             normalised(F.col("text")).alias("text"))
-    copies = text.join(hits.select("file", "row", "digest", "kept_file", "kept_row"), ["file", "row"])
+    copies = text.join(hits.select("file", "row", "digest", "kept_file", "kept_row", F.pmod(
+        F.xxhash64("file", "row"), "parts").alias("part")), ["file", "row"])
     originals = text.toDF("kept_file", "kept_row", "original").join(
-        hits.select("kept_file", "kept_row").distinct(), ["kept_file", "kept_row"])
-    clashing = keep(copies.join(originals, ["kept_file", "kept_row"]).where("text != original")
+        hits.select("kept_file", "kept_row", "parts").distinct(), ["kept_file", "kept_row"]).select(
+        "kept_file", "kept_row", "original", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)).alias("part"))
+    clashing = keep(copies.join(originals, ["kept_file", "kept_row", "part"]).where("text != original")
                     .select("digest").distinct(), "clashing-digests")
     result = found.select("doc_id", "keep_id", F.col("copies").alias("group_size"),
                           ((F.col("file") == F.col("kept_file")) & (F.col("row") == F.col("kept_row"))).alias("kept"),

@@ -95,7 +95,8 @@ def test_shared_lines(documents, texts, nothing):
 
 @pytest.mark.parametrize("digest", [exact_dedup.full_digest, lambda text: (F.char_length(text) % 3).cast("string")],
                          ids=["sha256", "clashing"])
-def test_exact_copies_in_two_arrivals(spark, documents, texts, digest):
+def test_exact_copies_in_two_arrivals(spark, documents, texts, digest, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "COPIES_TOGETHER", 2)
     table, state = tempfile.mkdtemp(dir="/tmp"), tempfile.mkdtemp(dir="/tmp")
     for part in (documents.where("doc_id % 2 = 0"), documents.where("doc_id % 2 = 1")):
         part.write.mode("append").parquet(table)
