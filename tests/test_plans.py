@@ -2,7 +2,9 @@
 
 import pytest
 
+from pvforecast.operators.meters import meter_gaps
 from pvforecast.plans import datasets, meters, reports, weather
+from pvforecast.plans.common import table
 
 
 def executed_plan(df) -> str:
@@ -44,3 +46,11 @@ def test_archive_scan_is_filtered_and_pruned(spark, small_dir):
 def test_readings_are_combined_before_the_shuffle(spark, small_dir):
     plan = executed_plan(meters.build_actuals(spark, small_dir))
     assert plan.count("HashAggregate") >= 2  # partial aggregate below the exchange, final above it
+
+
+def test_gap_detection_deals_more_readings_to_more_tasks(spark, small_dir):
+    readings = table(spark, small_dir, "point_mains")
+    tasks = -(-readings.count() // 5000)
+    many = meter_gaps(readings, task_readings=5000)
+    assert tasks > 8 and f", {tasks})" in next(x for x in executed_plan(many).splitlines() if "REPARTITION_BY_NUM" in x)
+    assert many.exceptAll(meter_gaps(readings)).count() == 0 == meter_gaps(readings).exceptAll(many).count()
