@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pvforecast.ml import parzen, trees, tuning
-from pvforecast.ml.boosting import PRODUCTION, find_bins, fit_ensemble, into_bins, load_ensemble
+from pvforecast.ml.boosting import PRODUCTION, _packed, find_bins, fit_ensemble, into_bins, load_ensemble
 from pvforecast.ml.early_stopping import fit_early_stopping
 from pvforecast.ml.split import train_validation_split
 from pvforecast.ml.trees import BoostingParams
@@ -104,7 +104,9 @@ def _slow_tree(bins, residual, weight, params, turn):
     return found
 
 
-def test_trees_equal_a_search_of_all_cuts():
+@pytest.mark.parametrize("block", [1 << 16, 70])
+def test_trees_equal_a_search_of_all_cuts(monkeypatch, block):
+    monkeypatch.setattr(trees, "BLOCK", block)
     rng = np.random.default_rng(3)
     bins = rng.integers(0, 12, (300, 6)).astype(np.uint8)
     label = bins[:, 0] * 3.0 + (bins[:, 1] > 5) * bins[:, 2] + rng.normal(size=300)
@@ -119,6 +121,27 @@ def test_trees_equal_a_search_of_all_cuts():
         assert fit.train_rmse == pytest.approx(np.sqrt(weight @ (label - expected) ** 2 / weight.sum()), rel=1e-5)
 
 
+def test_each_row_reaches_the_leaf_that_the_fit_put_it_into(monkeypatch):
+    monkeypatch.setattr(trees, "BLOCK", 70)
+    rng = np.random.default_rng(5)
+    bins = rng.integers(0, trees.BINS, (500, 4)).astype(np.uint8)
+    tree, leaves = trees.grow_tree(bins, bins[:, 0] * 1.0 + bins[:, 1] * (bins[:, 2] > 9), np.ones(500), BoostingParams(max_depth=7), 0, 1)
+    assert tree.depth() == 7 and tree.leaves_of(bins).tolist() == leaves.tolist()
+    for row, leaf in zip(bins[:50], leaves[:50], strict=True):
+        node = 0
+        while tree.feature[node] >= 0:
+            node = tree.left[node] + int(row[tree.feature[node]] > tree.cut[node])
+        assert node == leaf
+
+
+def test_rows_are_copied_for_the_members_in_batches(spark, fitted):
+    rows, model, _ = fitted
+    binned = into_bins(rows, model.bins, "label").withColumn("held", F.lit(False)).coalesce(1)
+    packed = _packed(binned).collect()
+    assert len(packed) <= 1 + rows.count() // 1000
+    assert sum(len(r["bins"]) for r in packed) == rows.count() * len(model.bins.features)
+
+
 def test_absolute_loss_predicts_medians():
     bins = np.repeat(np.array([[0], [1]], np.uint8), 5, axis=0)
     label = np.array([1, 2, 3, 4, 1e6, 11, 12, 13, 14, 1e6])
