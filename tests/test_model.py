@@ -168,6 +168,14 @@ def test_early_stopping_laws(spark, small_dir):
     assert es.validation_rmse < es.baseline_rmse
 
 
+def test_early_stopping_learns_from_all_rows_of_many_tasks(spark, small_dir):
+    rows = _rows(spark, small_dir)
+    fitting, validation = rows.where("not is_validation"), rows.where("is_validation")
+    whole, spread = (fit_early_stopping(fitting.repartition(3), validation, patience=2, max_rounds=6, task_rows=n) for n in (10**6, 10))
+    assert (spread.best_rounds, spread.rounds_run) == (whole.best_rounds, whole.rounds_run)
+    assert spread.validation_rmse == pytest.approx(whole.validation_rmse, rel=1e-6)
+
+
 def test_search_respects_budgets(spark, small_dir):
     rows = _rows(spark, small_dir)
     trials = tuning.search_hyperparameters(spark, rows.where("not is_validation"), rows.where("is_validation"),
