@@ -1,5 +1,6 @@
 """Model laws on the small tables, with few rounds and members to keep the test short."""
 
+import threading
 from dataclasses import replace
 
 import numpy as np
@@ -235,3 +236,15 @@ def test_stored_selections_follow_the_data(spark):
     rows = spark.range(20).withColumn("label", F.col("id") * 1.5)
     assert model._fingerprint(rows) == model._fingerprint(rows.repartition(3))
     assert model._fingerprint(rows) != model._fingerprint(rows.withColumn("label", F.col("label") + (F.col("id") == 7).cast("int")))
+
+
+def test_backtest_fits_its_models_side_by_side(spark, small_dir, monkeypatch):
+    both, fit = threading.Barrier(2, timeout=120), model.fit_model
+
+    def fit_with_the_other(*args, **settings):
+        both.wait()
+        return fit(*args, **settings)
+
+    monkeypatch.setattr(model, "fit_model", fit_with_the_other)
+    replayed = model.forecast_backtest(spark, small_dir, days=2, refit_days=1, members=1, rounds=1)
+    assert replayed.select("run_date").distinct().count() == 2
